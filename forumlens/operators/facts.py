@@ -101,6 +101,18 @@ def term_weight_margins(
     return joined.groupBy(*key_cols).agg(*aggs)
 
 
+def weight_scores(versions: DataFrame, weights: DataFrame, intercepts: tuple[float, float], carry: Sequence[str] = ()) -> DataFrame:
+    """``id, retrieved_on, carry..., p_pos, p_neg`` for comment versions with ``grams``."""
+    margins = term_weight_margins(versions, weights, ["id", "retrieved_on"], list(carry))
+    return margins.select(
+        "id",
+        "retrieved_on",
+        *carry,
+        sigmoid(F.lit(float(intercepts[0])) + F.col("m_pos")).alias("p_pos"),
+        sigmoid(F.lit(float(intercepts[1])) + F.col("m_neg")).alias("p_neg"),
+    )
+
+
 def flag(df: DataFrame, pos_threshold: float = POSITIVE_THRESHOLD, neg_threshold: float = NEGATIVE_THRESHOLD) -> DataFrame:
     """Add the 0/1 flags ``pos`` and ``neg`` from ``p_pos`` and ``p_neg``; the flags are independent."""
     return df.withColumn("pos", threshold_flag("p_pos", pos_threshold)).withColumn("neg", threshold_flag("p_neg", neg_threshold))
@@ -116,6 +128,7 @@ def weight_scored_facts(
     hot: Sequence = (),
     pos_threshold: float = POSITIVE_THRESHOLD,
     neg_threshold: float = NEGATIVE_THRESHOLD,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
     """Scored fact rows from a linear model given as a term-weight table.
 
@@ -125,17 +138,9 @@ def weight_scored_facts(
     """
     kept = kept_comments(comments).select("id", "retrieved_on", "link_id", "body", "author_flair_text", "created_utc", "score")
     versions = with_grams(comment_side(comment_versions(kept), names, tz))
-    carry = ["story_id", "state", "day", "comment_score", "copies"]
-    margins = term_weight_margins(versions, weights, ["id", "retrieved_on"], carry)
-    scored = margins.select(
-        "id",
-        "retrieved_on",
-        *carry,
-        sigmoid(F.lit(float(intercepts[0])) + F.col("m_pos")).alias("p_pos"),
-        sigmoid(F.lit(float(intercepts[1])) + F.col("m_neg")).alias("p_neg"),
-    )
+    scored = weight_scores(versions, weights, intercepts, ["story_id", "state", "day", "comment_score", "copies"])
     facts = restore_copies(join_stories(scored, submissions, hot, salt_cols=("id", "retrieved_on")))
-    return flag(facts.select(*FACT_COLUMNS, "p_pos", "p_neg"), pos_threshold, neg_threshold)
+    return flag(facts.select(*FACT_COLUMNS, "p_pos", "p_neg", *extra), pos_threshold, neg_threshold)
 
 
 def model_scored_facts(

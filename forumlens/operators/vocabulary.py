@@ -24,15 +24,21 @@ def document_frequency(df: DataFrame, grams_col: str = "grams") -> DataFrame:
 
 
 def term_statistics(df: DataFrame, grams_col: str = "grams") -> DataFrame:
-    """``term, doc_count, occurrences`` over all rows of ``df``.
+    """``term, doc_count, occurrences`` over all rows of ``df``, in one pass.
 
-    Occurrences per (row, term) are folded inside the row first, so one
-    partial aggregate over (term) carries both counts.
+    Each row's grams are sorted and every occurrence is tagged with whether it
+    is the first of its term in the row; one explode and one partial
+    aggregate over the term then carry both counts.
     """
-    per_row = df.select(F.explode_outer(F.col(grams_col)).alias("term")).where(F.col("term").isNotNull())
-    occ = per_row.groupBy("term").agg(F.count(F.lit(1)).alias("occurrences"))
-    dfreq = document_frequency(df, grams_col)
-    return dfreq.join(occ, "term")
+    sorted_df = df.select(F.array_sort(F.col(grams_col)).alias("__sorted"))
+    tagged = F.transform(
+        F.col("__sorted"),
+        lambda x, i: F.struct(x.alias("term"), ((i == 0) | (x != F.col("__sorted")[i - 1])).cast("long").alias("first")),
+    )
+    e = sorted_df.select(F.explode_outer(tagged).alias("__t")).where(F.col("__t").isNotNull())
+    return e.groupBy(F.col("__t.term").alias("term")).agg(
+        F.sum("__t.first").alias("doc_count"), F.count(F.lit(1)).alias("occurrences")
+    )
 
 
 def fit_vocabulary(df: DataFrame, min_df: int = MIN_DF, grams_col: str = "grams") -> DataFrame:

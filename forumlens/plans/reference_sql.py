@@ -48,3 +48,4 @@ COMMENT_NGRAMS = f"""
 WITH _src AS (SELECT * FROM comments), {GRAMS_CTE}
 SELECT id, grams FROM _grams
 """
+ALL = {"comment_ngrams": COMMENT_NGRAMS}
