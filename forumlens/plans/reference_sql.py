@@ -173,7 +173,22 @@ SELECT CASE WHEN body IS NULL THEN 'null_body'
 FROM comments c GROUP BY 1
 """
 
+def latest_sql(table: str, where: str = "TRUE") -> str:
+    """Latest crawl per id of ``table`` (rows equal in id and retrieved_on are identical copies)."""
+    return f"""SELECT * EXCLUDE (_rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY retrieved_on DESC) AS _rn FROM {table} WHERE {where}
+) WHERE _rn = 1"""
+
+
+VALID_LINK = "link_id IS NOT NULL AND starts_with(link_id, 't3_') AND length(link_id) >= 4"
+COMMENT_INGEST_JOB = f"SELECT *, {DAY_OF_CREATED} AS day FROM ({latest_sql('comments', VALID_LINK)})"
+SUBMISSION_INGEST_JOB = latest_sql("submissions")
+ANNOTATION_INGEST_JOB = "SELECT comment_id, CAST(trim(label) AS INTEGER) AS label FROM annotations WHERE trim(label) IN ('1', '0', '-1')"
+
 ALL = {
+    "comment_ingest_job": COMMENT_INGEST_JOB,
+    "submission_ingest_job": SUBMISSION_INGEST_JOB,
+    "annotation_ingest_job": ANNOTATION_INGEST_JOB,
     "split_words": SPLIT_WORDS,
     "strip_urls": STRIP_URLS,
     "trim_punctuation": TRIM_PUNCTUATION,
