@@ -1,7 +1,7 @@
 """Report CSV folders: headed, quote-safe writes and typed read-back.
 
-Quotes are escaped by doubling, whitespace is never trimmed and reads accept
-quoted newlines, so titles with commas, quotes, newlines, edge spaces and
+Quotes are escaped by doubling, whitespace is never trimmed, NULL is written
+as ``\\N`` (so an empty string stays empty) and reads accept quoted newlines, so titles with commas, quotes, newlines, edge spaces and
 non-ASCII text come back unchanged; doubles are written in their shortest
 round-tripping form.
 """
@@ -17,6 +17,8 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    # NULL is written as \N so that an empty string (written "") reads back as '' and not as NULL.
+    "nullValue": "\\N",
 }
 
 
