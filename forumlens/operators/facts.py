@@ -118,6 +118,36 @@ def flag(df: DataFrame, pos_threshold: float = POSITIVE_THRESHOLD, neg_threshold
     return df.withColumn("pos", threshold_flag("p_pos", pos_threshold)).withColumn("neg", threshold_flag("p_neg", neg_threshold))
 
 
+def copy_folded_margins(
+    rows: DataFrame,
+    weights: DataFrame,
+    group_cols: Sequence[str],
+    grams_col: str = "grams",
+    weight_cols: Sequence[str] = ("w_pos", "w_neg"),
+    margin_cols: Sequence[str] = ("m_pos", "m_neg"),
+) -> DataFrame:
+    """Per group of identical rows: ``group_cols``, ``copies`` and the margin of one copy.
+
+    ``group_cols`` must identify a row's content (a comment version plus the
+    columns that depend on it).  Every row is exploded into its distinct
+    terms with ``posexplode_outer``; position 0 (or NULL for no term) marks one
+    row, so ``copies`` is the number of identical rows and each margin is the
+    weight sum divided by it.  All aggregates are fixed-width sums, so the map
+    side folds a row's terms with a hash aggregate and only one narrow row per
+    comment is shuffled.  The division is exact when the weights are dyadic
+    fractions, as the sums then are exact in any order.
+    """
+    w = weights.select(F.col("term").alias("__term"), *weight_cols)
+    w = F.broadcast(w) if joins.fits_broadcast(w) else w
+    exploded = rows.select(*group_cols, F.posexplode_outer(F.array_distinct(F.col(grams_col))).alias("__pos", "__term"))
+    joined = exploded.join(w, "__term", "left")
+    first = F.when(F.col("__pos").isNull() | (F.col("__pos") == 0), F.lit(1)).otherwise(F.lit(0))
+    aggs = [F.sum(first).cast("long").alias("copies")]
+    aggs += [F.sum(F.coalesce(F.col(wc), F.lit(0.0))).alias(mc) for wc, mc in zip(weight_cols, margin_cols)]
+    g = joined.groupBy(*group_cols).agg(*aggs)
+    return g.select(*group_cols, "copies", *[(F.col(mc) / F.col("copies")).alias(mc) for mc in margin_cols])
+
+
 def weight_scored_facts(
     comments: DataFrame,
     submissions: DataFrame,
@@ -133,12 +163,20 @@ def weight_scored_facts(
     """Scored fact rows from a linear model given as a term-weight table.
 
     ``weights`` has columns ``term, w_pos, w_neg``; ``p = sigmoid(intercept +
-    sum of weights of the distinct known terms)``.  The tokenizer runs once per
-    comment version, before the story join, so story copies do not repeat it.
+    sum of weights of the distinct known terms)``.  Comments are tokenized in
+    the scan stage, identical copies are folded with their margins before the
+    shuffle and the story join, and restored afterwards.
     """
     kept = kept_comments(comments).select("id", "retrieved_on", "link_id", "body", "author_flair_text", "created_utc", "score")
-    versions = with_grams(comment_side(comment_versions(kept), names, tz))
-    scored = weight_scores(versions, weights, intercepts, ["story_id", "state", "day", "comment_score", "copies"])
+    rows = with_grams(comment_side(kept, names, tz))
+    group = ["id", "retrieved_on", "story_id", "state", "day", "comment_score"]
+    m = copy_folded_margins(rows, weights, group)
+    scored = m.select(
+        *group,
+        "copies",
+        sigmoid(F.lit(float(intercepts[0])) + F.col("m_pos")).alias("p_pos"),
+        sigmoid(F.lit(float(intercepts[1])) + F.col("m_neg")).alias("p_neg"),
+    )
     facts = restore_copies(join_stories(scored, submissions, hot, salt_cols=("id", "retrieved_on")))
     return flag(facts.select(*FACT_COLUMNS, "p_pos", "p_neg", *extra), pos_threshold, neg_threshold)
 

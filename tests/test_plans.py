@@ -46,3 +46,14 @@ def test_weight_scoring_explode_join_and_aggregate_in_one_stage(spark, sf001):
 
 def test_data_dir_is_only_an_argument(sf001):
     assert os.path.isdir(sf001)
+
+
+def test_weight_scored_facts_uses_hash_aggregation_only(spark, sf001):
+    c = tables.read_table(spark, sf001, "comments")
+    names = states.state_names(tables.map_states(spark, sf001))
+    weights = spark.createDataFrame([("the", 0.5, 0.5)], "term string, w_pos double, w_neg double")
+    f = facts.weight_scored_facts(c, tables.submissions(spark, sf001), names, weights, (-1.0, -1.0))
+    plan = _plan(f)
+    assert "SortAggregate" not in plan and "BatchEvalPython" not in plan
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("https?://") == 1
