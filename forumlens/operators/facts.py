@@ -5,9 +5,10 @@ sentiment report groups by: ``id, title, state, day, comment_score,
 story_score`` (+ ``p_pos, p_neg, pos, neg`` once scored).
 
 Repeated crawls make duplicate rows; rows equal in ``(id, retrieved_on)`` are
-identical copies.  Scoring with a term-weight table therefore runs once per
-distinct comment version and the copies are restored afterwards, which keeps
-the exploded (row, term) pairs inside one stage without a second shuffle.
+identical copies.  Scoring with a term-weight table folds each comment's
+exploded (row, term) pairs and its identical copies with a map-side hash
+aggregate, so one narrow row per distinct comment version is shuffled; the
+copies are restored after the story join.
 """
 
 from __future__ import annotations

@@ -12,6 +12,7 @@ as one ``PipelineModel`` so that a reloaded artifact can score new text.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -93,21 +94,33 @@ class CrossValidation:
 
 
 def cross_validate(
-    train: DataFrame, label_col: str, reg_grid: Sequence[float] = (REG_PARAM,), folds: int = FOLDS, fold_col: str = "fold", max_iter: int = MAX_ITER
+    train: DataFrame,
+    label_col: str,
+    reg_grid: Sequence[float] = (REG_PARAM,),
+    folds: int = FOLDS,
+    fold_col: str = "fold",
+    max_iter: int = MAX_ITER,
+    parallelism: int = FOLDS,
 ) -> CrossValidation:
     """Choose the penalty by mean AUC over ``folds`` disjoint folds (ties to the smaller penalty), then refit.
 
     ``train`` needs ``features``, ``label_col`` and ``fold_col`` (0..folds-1).
+    Fold fits are submitted from ``parallelism`` driver threads, so their
+    Spark jobs share the cluster instead of running one after another.
     """
     cv = CrossValidation(label_col)
-    for reg in sorted(set(float(r) for r in reg_grid)):
-        aucs = []
-        for k in range(folds):
-            fit_part = train.where(F.col(fold_col) != k)
-            held = train.where(F.col(fold_col) == k)
-            model = train_classifier(fit_part, label_col, reg, max_iter)
-            aucs.append(auc_value(class_probability(model, held), label_col, "p"))
-        known = [a for a in aucs if a is not None]
+    grid = sorted(set(float(r) for r in reg_grid))
+
+    def fold_auc(task: tuple[float, int]) -> float | None:
+        reg, k = task
+        model = train_classifier(train.where(F.col(fold_col) != k), label_col, reg, max_iter)
+        return auc_value(class_probability(model, train.where(F.col(fold_col) == k)), label_col, "p")
+
+    tasks = [(reg, k) for reg in grid for k in range(folds)]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        aucs = list(pool.map(fold_auc, tasks))
+    for reg in grid:
+        known = [a for (r, _), a in zip(tasks, aucs) if r == reg and a is not None]
         cv.results.append((reg, sum(known) / len(known) if known else None))
     best = max(cv.results, key=lambda r: (r[1] if r[1] is not None else float("-inf"), -r[0]))
     cv.chosen = best[0]

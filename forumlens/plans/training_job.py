@@ -10,6 +10,7 @@ half -> one saved ``PipelineModel`` (vocabulary + both classifiers).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -62,7 +63,9 @@ def train(
     """Fit the vocabulary and both cross-validated classifiers; nothing is saved."""
     terms, data = training_frame(annotations, comments, min_df, seed, folds)
     train_half = data.where(F.col("half") == "train")
-    cvs = {cls: model.cross_validate(train_half, cls, reg_grid, folds, "fold", max_iter) for cls in model.CLASSES}
+    with ThreadPoolExecutor(max_workers=len(model.CLASSES)) as pool:
+        futures = {cls: pool.submit(model.cross_validate, train_half, cls, reg_grid, folds, "fold", max_iter) for cls in model.CLASSES}
+        cvs = {cls: f.result() for cls, f in futures.items()}
     pipeline = model.sentiment_pipeline(model.vectorizer(terms), {cls: cvs[cls].model for cls in model.CLASSES})
     return TrainingResult(terms, data, cvs, pipeline)
 

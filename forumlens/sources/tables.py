@@ -47,3 +47,10 @@ def annotations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "map_states")
+
+
+def register_views(spark: SparkSession, **frames: DataFrame) -> list[str]:
+    """Expose DataFrames to ``spark.sql`` under the given names (a name can be rebound)."""
+    for name, df in frames.items():
+        df.createOrReplaceTempView(name)
+    return sorted(frames)
