@@ -6,7 +6,8 @@
 * Labels: read by column position as text; well-formed labels (trimmed text
   exactly 1, 0 or -1) kept as integers, the rest quarantined with the raw row.
 
-Every job overwrites its outputs, so a rerun replaces rather than appends.
+Outputs fail when they exist; ``mode="overwrite"`` makes a rerun replace them
+instead of appending.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ def clean_comments(raw: DataFrame, tz: str = "UTC") -> tuple[DataFrame, DataFram
     return latest, quarantine
 
 
-def run_comment_ingest(raw: DataFrame, table_path: str, quarantine_path: str, tz: str = "UTC") -> DataFrame:
+def run_comment_ingest(raw: DataFrame, table_path: str, quarantine_path: str, tz: str = "UTC", mode: str = "error") -> DataFrame:
     """Write the day-partitioned comments table and the quarantine; returns the table as written.
 
     Rows are range-partitioned on (day, id) before the write, so each task
@@ -54,15 +55,15 @@ def run_comment_ingest(raw: DataFrame, table_path: str, quarantine_path: str, tz
     no task opens a file per day.
     """
     latest, quarantine = clean_comments(raw.select(*schemas.COMMENTS.fieldNames()), tz)
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
-    latest.repartitionByRange("day", "id").write.mode("overwrite").partitionBy("day").parquet(table_path)
+    quarantine.write.mode(mode).parquet(quarantine_path)
+    latest.repartitionByRange("day", "id").write.mode(mode).partitionBy("day").parquet(table_path)
     spark = raw.sparkSession
     return spark.read.parquet(table_path).select(*schemas.COMMENTS.fieldNames(), "day")
 
 
-def run_submission_ingest(raw: DataFrame, table_path: str) -> DataFrame:
+def run_submission_ingest(raw: DataFrame, table_path: str, mode: str = "error") -> DataFrame:
     """Write the latest crawl of each story; returns the table as written."""
-    latest_copy(raw.select(*schemas.SUBMISSIONS.fieldNames()), "id", "retrieved_on").write.mode("overwrite").parquet(table_path)
+    latest_copy(raw.select(*schemas.SUBMISSIONS.fieldNames()), "id", "retrieved_on").write.mode(mode).parquet(table_path)
     return raw.sparkSession.read.parquet(table_path)
 
 
@@ -73,11 +74,13 @@ def labels_by_position(raw: DataFrame, id_pos: int = 0, label_pos: int = 3) -> D
     return text.withColumn("comment_id", F.col(f"_c{id_pos}")).withColumn("raw_label", F.col(f"_c{label_pos}"))
 
 
-def run_annotation_ingest(raw: DataFrame, table_path: str, quarantine_path: str, id_pos: int = 0, label_pos: int = 3) -> DataFrame:
+def run_annotation_ingest(
+    raw: DataFrame, table_path: str, quarantine_path: str, id_pos: int = 0, label_pos: int = 3, mode: str = "error"
+) -> DataFrame:
     """Write ``comment_id, label INT`` for well-formed labels and quarantine the rest with the raw row."""
     rows = labels_by_position(raw, id_pos, label_pos).withColumn("label", clean_label("raw_label"))
     raw_cols = [c for c in rows.columns if c.startswith("_c")]
     bad = rows.where(F.col("label").isNull()).select(*raw_cols, F.lit("malformed_label").alias("reason"))
-    bad.write.mode("overwrite").parquet(quarantine_path)
-    rows.where(F.col("label").isNotNull()).select("comment_id", "label").write.mode("overwrite").parquet(table_path)
+    bad.write.mode(mode).parquet(quarantine_path)
+    rows.where(F.col("label").isNotNull()).select("comment_id", "label").write.mode(mode).parquet(table_path)
     return raw.sparkSession.read.parquet(table_path)

@@ -5,20 +5,19 @@ progress in a checkpoint folder, so a stopped job restarts where it ended.
 Results are written so that replaying a micro-batch after a failure changes
 nothing:
 
-* ingest upserts each micro-batch into a keyed table (latest crawl wins);
-* running rates write one partial aggregate per micro-batch under
-  ``epoch=<id>`` (a replay overwrites the same folder) and the rates are the
-  sum of the partials;
+* ingest appends each micro-batch to a keyed log read as "latest crawl wins";
+* running rates append one partial aggregate per micro-batch tagged with its
+  epoch; a replayed epoch writes identical rows, which the reader drops before
+  summing the partials;
 * hourly volume is a native streaming aggregation over event-time windows
   without a watermark, so late rows are always counted; updated windows are
-  upserted by window start;
+  appended with their epoch and read as the latest epoch per window;
 * scoring appends to a Parquet file sink, whose commit log makes it
   exactly-once.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,21 +65,21 @@ def start_rate_partials(
     score_batch: Callable[[DataFrame], DataFrame],
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Per micro-batch: score and flag the rows, then write ``key, n, pos, neg`` sums under ``epoch=<id>``."""
+    """Per micro-batch: score and flag the rows, then append ``key, n, pos, neg, epoch`` sums."""
 
     def partial(batch: DataFrame, epoch_id: int) -> None:
         scored = score_batch(batch)
         sums = scored.groupBy(key).agg(
             F.count(F.lit(1)).alias("n"), F.sum(F.col("pos").cast("long")).alias("pos"), F.sum(F.col("neg").cast("long")).alias("neg")
         )
-        sums.write.mode("overwrite").parquet(os.path.join(partials_path, f"epoch={epoch_id}"))
+        sums.withColumn("epoch", F.lit(epoch_id).cast("long")).write.mode("append").parquet(partials_path)
 
     return _start(stream.writeStream.foreachBatch(partial), checkpoint, available_now)
 
 
 def rates_from_partials(spark: SparkSession, partials_path: str, key: str, out_key: str | None = None) -> DataFrame:
     """``key, Positive, Negative`` from the summed per-batch partials."""
-    p = spark.read.parquet(partials_path)
+    p = spark.read.parquet(partials_path).dropDuplicates(["epoch", key])
     g = p.groupBy(key).agg(F.sum("n").alias("n"), F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     out = g.select(
         F.col(key).alias(out_key or key),
@@ -102,7 +101,7 @@ def start_hourly_volume(stream: DataFrame, table_path: str, checkpoint: str, ava
 
 
 def hourly_volume(spark: SparkSession, table_path: str) -> DataFrame:
-    t = read_keyed_table(spark, table_path)
+    t = read_keyed_table(spark, table_path, "window_start", "epoch")
     return t.select("window_start", "comments")
 
 

@@ -166,6 +166,9 @@ def test_label_csv_by_position_and_quarantine(spark, workdir):
         f.write("comment_id,annotator,batch,label\nc1,a,b1,1\nc1,b,b1,-1 \nc2,a,b2,pos\nc3,a,b2,\n")
     raw = ingest.scan_label_csv(spark, path)
     out = ingest.run_annotation_ingest(raw, os.path.join(workdir, "t"), os.path.join(workdir, "q"))
+    with pytest.raises(Exception):
+        ingest.run_annotation_ingest(raw, os.path.join(workdir, "t"), os.path.join(workdir, "q"))
+    out = ingest.run_annotation_ingest(raw, os.path.join(workdir, "t"), os.path.join(workdir, "q"), mode="overwrite")
     assert sorted((r.comment_id, r.label) for r in out.collect()) == [("c1", -1), ("c1", 1)]
     q = spark.read.parquet(os.path.join(workdir, "q"))
     assert sorted(r._c0 for r in q.collect()) == ["c2", "c3", "comment_id"]
@@ -178,9 +181,9 @@ def test_upsert_is_idempotent_and_order_free(spark, workdir):
     b3 = spark.createDataFrame([("b", 0, 7)], cols)
     p1, p2 = os.path.join(workdir, "u1"), os.path.join(workdir, "u2")
     for b in (b1, b2, b3, b2):
-        upsert.upsert_latest(b, p1, buckets=4)
+        upsert.upsert_latest(b, p1)
     for b in (b3, b2, b1):
-        upsert.upsert_latest(b, p2, buckets=4)
+        upsert.upsert_latest(b, p2)
     expected = [("a", 5, 9), ("b", 1, 1), ("c", 2, 2)]
     assert sorted(tuple(r) for r in upsert.read_keyed_table(spark, p1).select("id", "retrieved_on", "score").collect()) == expected
     assert sorted(tuple(r) for r in upsert.read_keyed_table(spark, p2).select("id", "retrieved_on", "score").collect()) == expected
