@@ -2,19 +2,18 @@
 
 * Distinct n-grams: HyperLogLog++ (``approx_count_distinct``).
 * Frequent n-grams (at least a share ``phi`` of all occurrences): two passes.
-  Pass one counts terms inside each partition (pandas on Arrow batches) and
-  keeps the locally frequent ones; a term that is frequent overall is
-  frequent in at least one partition, so no heavy hitter is missed, and each
-  partition contributes at most ``1 / phi`` candidates.  Pass two counts the
-  candidates exactly with a broadcast semi-join, so only they are shuffled.
+  Pass one counts terms inside each Arrow batch (pandas) and keeps the ones
+  frequent within the batch; a term frequent overall is frequent in at least
+  one batch, so no heavy hitter is missed, each batch contributes at most
+  ``1 / phi`` candidates and memory stays bounded by one batch.  Pass two
+  counts the distinct candidates exactly with a broadcast semi-join, so only
+  they are shuffled.
 * Vocabulary by document frequency: document counts folded by a partial
   aggregate, thresholded at ``min_df``.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,18 +32,16 @@ def approx_distinct_terms(df: DataFrame, grams_col: str = "grams", rsd: float =
     return e.agg(F.approx_count_distinct("term", rsd).cast("double").alias("distinct_terms"))
 
 
-def _local_candidates(phi: float):
+def _batch_candidates(phi: float):
     def run(batches):
-        counts: Counter = Counter()
-        total = 0
         for pdf in batches:
             terms = pdf["grams"].explode().dropna()
-            total += len(terms)
-            counts.update(terms.value_counts().to_dict())
-        cut = phi * total
-        keep = [t for t, c in counts.items() if c >= cut]
-        if keep:
-            yield pd.DataFrame({"term": keep})
+            if terms.empty:
+                continue
+            counts = terms.value_counts()
+            keep = counts[counts >= phi * len(terms)]
+            if len(keep):
+                yield pd.DataFrame({"term": keep.index.astype(str)})
 
     return run
 
@@ -52,7 +49,7 @@ def _local_candidates(phi: float):
 def frequent_terms(df: DataFrame, grams_col: str = "grams", phi: float = PHI) -> DataFrame:
     """``term, count_est``: every n-gram making up at least ``phi`` of all occurrences, counted exactly."""
     g = df.select(F.col(grams_col).alias("grams"))
-    candidates = g.mapInPandas(_local_candidates(phi), "term string").distinct()
+    candidates = g.mapInPandas(_batch_candidates(phi), "term string").distinct()
     n_cand = candidates.limit(CANDIDATE_LIMIT + 1).count()
     exploded = g.select(F.explode_outer("grams").alias("term")).where(F.col("term").isNotNull())
     total = g.agg(F.sum(F.size("grams")).alias("n")).first()["n"] or 0
