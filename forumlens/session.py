@@ -56,7 +56,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` into the shared checkpoint folder and return a DataFrame reading it.
 
     A reliable checkpoint (never a local one) so that the result survives the
-    loss of the executors that computed it.
+    loss of the executors that computed it.  The input is persisted while the
+    checkpoint is written, so it is computed once rather than twice.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
