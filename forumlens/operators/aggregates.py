@@ -63,6 +63,11 @@ def rates_by_story_id(facts_with_story: DataFrame) -> DataFrame:
     return r
 
 
+def rates_by_author(facts_with_author: DataFrame) -> DataFrame:
+    """Rates per author with fact-row counts: ``author, n, Positive, Negative`` ('[deleted]' is one group)."""
+    return rates_by(facts_with_author, "author", with_count=True).select("author", "n", "Positive", "Negative")
+
+
 def rates_by_state_and_day(facts: DataFrame) -> DataFrame:
     """Rates per (state, day) for regional time series: ``state, date, n, Positive, Negative``."""
     return rates_by(keep_known_state(facts).withColumnRenamed("day", "date"), ["state", "date"], with_count=True)

@@ -166,11 +166,14 @@ def weight_scored_facts(
     ``weights`` has columns ``term, w_pos, w_neg``; ``p = sigmoid(intercept +
     sum of weights of the distinct known terms)``.  Comments are tokenized in
     the scan stage, identical copies are folded with their margins before the
-    shuffle and the story join, and restored afterwards.
+    shuffle and the story join, and restored afterwards.  ``extra`` adds
+    ``story_id`` or comment columns (such as ``author``) to the output.
     """
-    kept = kept_comments(comments).select("id", "retrieved_on", "link_id", "body", "author_flair_text", "created_utc", "score")
+    base = ["id", "retrieved_on", "link_id", "body", "author_flair_text", "created_utc", "score"]
+    from_comments = [c for c in extra if c in comments.columns and c not in base]
+    kept = kept_comments(comments).select(*base, *from_comments)
     rows = with_grams(comment_side(kept, names, tz))
-    group = ["id", "retrieved_on", "story_id", "state", "day", "comment_score"]
+    group = ["id", "retrieved_on", "story_id", "state", "day", "comment_score", *from_comments]
     m = copy_folded_margins(rows, weights, group)
     scored = m.select(
         *group,
