@@ -136,6 +136,28 @@ def coefficient_table(spark: SparkSession, model: LogisticRegressionModel, terms
     return spark.createDataFrame(rows, schema)
 
 
+def top_weighted_terms(coefs: DataFrame, k: int = 20) -> DataFrame:
+    """``direction, rank, term, weight``: the ``k`` largest (up) and most negative (down) weights, ties by term.
+
+    Each direction is an ordered limit (a distributed top-k); ranks are then
+    numbered over at most ``k`` rows.  The NULL-term intercept row is excluded.
+    """
+    from pyspark.sql import Window
+
+    terms = coefs.where(F.col("term").isNotNull())
+    out = None
+    for direction, order in (("up", F.col("weight").desc()), ("down", F.col("weight").asc())):
+        top = terms.orderBy(order, F.col("term").asc()).limit(k)
+        ranked = top.select(
+            F.lit(direction).alias("direction"),
+            F.row_number().over(Window.orderBy(order, F.col("term").asc())).cast("int").alias("rank"),
+            "term",
+            "weight",
+        )
+        out = ranked if out is None else out.unionByName(ranked)
+    return out
+
+
 def sentiment_pipeline(vec: CountVectorizerModel, models: dict[str, LogisticRegressionModel]) -> PipelineModel:
     """One artifact: vectorizer, then each class's classifier writing ``prob_<suffix>`` columns."""
     stages = [vec]

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from forumlens.functions.text import with_grams
 from forumlens.operators import facts, filters, model, states
@@ -72,22 +71,9 @@ def top_model_terms(spark: SparkSession, data_dir: str, k: int = TOP_TERMS) -> D
     terms, models = _plain_classifiers(spark, data_dir)
     out = None
     for cls in model.CLASSES:
-        coefs = model.coefficient_table(spark, models[cls], terms).where(F.col("term").isNotNull())
-        for direction, order in (("up", F.col("weight").desc()), ("down", F.col("weight").asc())):
-            top = coefs.orderBy(order, F.col("term").asc()).limit(k).collect()
-            rows = spark.createDataFrame(
-                [(cls, direction, i + 1, r["term"], r["weight"]) for i, r in enumerate(top)],
-                T.StructType(
-                    [
-                        T.StructField("class", T.StringType()),
-                        T.StructField("direction", T.StringType()),
-                        T.StructField("rank", T.IntegerType()),
-                        T.StructField("term", T.StringType()),
-                        T.StructField("weight", T.DoubleType()),
-                    ]
-                ),
-            )
-            out = rows if out is None else out.unionByName(rows)
+        top = model.top_weighted_terms(model.coefficient_table(spark, models[cls], terms), k)
+        top = top.select(F.lit(cls).alias("class"), "*")
+        out = top if out is None else out.unionByName(top)
     return out
 
 

@@ -72,3 +72,12 @@ def test_folds_are_disjoint_and_cover_ids(spark):
     df = spark.createDataFrame([(f"x{i}",) for i in range(500)], "id string")
     f = split.assign_folds(df, folds=5).collect()
     assert len({r.id for r in f}) == 500 and {r.fold for r in f} == set(range(5))
+
+
+def test_top_weighted_terms_ranks_and_ties(spark):
+    coefs = spark.createDataFrame(
+        [("b", 0.5), ("a", 0.5), ("c", 0.1), ("d", -0.7), ("e", -0.7), ("f", 0.0), (None, 9.0)], "term string, weight double"
+    )
+    rows = [(r.direction, r.rank, r.term) for r in model.top_weighted_terms(coefs, 3).collect()]
+    assert sorted(rows) == sorted([("up", 1, "a"), ("up", 2, "b"), ("up", 3, "c"), ("down", 1, "d"), ("down", 2, "e"), ("down", 3, "f")])
+    assert model.top_weighted_terms(coefs, 20).count() == 12
