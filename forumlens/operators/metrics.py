@@ -17,13 +17,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKETS = 64
+# Inputs known to have at most this many rows are ranked in a single bucket (one bounded window task).
+SINGLE_BUCKET_ROWS = 1_000_000
 
 
-def auc_table(df: DataFrame, label_col: str, score_col: str, buckets: int = BUCKETS) -> DataFrame:
+def auc_table(df: DataFrame, label_col: str, score_col: str, buckets: int = BUCKETS, rows_hint: int | None = None) -> DataFrame:
     """One row: ``n_rows, n_positive, auc`` (auc NULL when either class is empty).
 
-    ``label_col`` is a 0/1 target; rows with a NULL score are ignored.
+    ``label_col`` is a 0/1 target; rows with a NULL score are ignored.  A
+    ``rows_hint`` (an upper bound on the rows of ``df``) of at most
+    ``SINGLE_BUCKET_ROWS`` skips the quantile pass and ranks in one bucket.
     """
+    if rows_hint is not None and rows_hint <= SINGLE_BUCKET_ROWS:
+        buckets = 1
     s = df.where(F.col(score_col).isNotNull()).select(F.col(score_col).cast("double").alias("s"), F.col(label_col).cast("long").alias("y"))
     counts = s.groupBy("s").agg(
         F.sum(F.when(F.col("y") == 1, 1).otherwise(0)).cast("long").alias("npos"),
@@ -56,6 +62,6 @@ def auc_table(df: DataFrame, label_col: str, score_col: str, buckets: int = BUCK
     return totals.select(n_rows.alias("n_rows"), n_pos.alias("n_positive"), auc.alias("auc"))
 
 
-def auc_value(df: DataFrame, label_col: str, score_col: str) -> float | None:
+def auc_value(df: DataFrame, label_col: str, score_col: str, rows_hint: int | None = None) -> float | None:
     """The AUC as a Python float (a metric for model selection), or None."""
-    return auc_table(df, label_col, score_col).first()["auc"]
+    return auc_table(df, label_col, score_col, rows_hint=rows_hint).first()["auc"]

@@ -101,12 +101,14 @@ def cross_validate(
     fold_col: str = "fold",
     max_iter: int = MAX_ITER,
     parallelism: int = FOLDS,
+    rows_hint: int | None = None,
 ) -> CrossValidation:
     """Choose the penalty by mean AUC over ``folds`` disjoint folds (ties to the smaller penalty), then refit.
 
     ``train`` needs ``features``, ``label_col`` and ``fold_col`` (0..folds-1).
     Fold fits are submitted from ``parallelism`` driver threads, so their
     Spark jobs share the cluster instead of running one after another.
+    ``rows_hint`` bounds the rows of ``train`` for the AUC evaluation.
     """
     cv = CrossValidation(label_col)
     grid = sorted(set(float(r) for r in reg_grid))
@@ -114,7 +116,7 @@ def cross_validate(
     def fold_auc(task: tuple[float, int]) -> float | None:
         reg, k = task
         model = train_classifier(train.where(F.col(fold_col) != k), label_col, reg, max_iter)
-        return auc_value(class_probability(model, train.where(F.col(fold_col) == k)), label_col, "p")
+        return auc_value(class_probability(model, train.where(F.col(fold_col) == k)), label_col, "p", rows_hint)
 
     tasks = [(reg, k) for reg in grid for k in range(folds)]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
@@ -196,9 +198,9 @@ def load_pipeline(path: str, spark: SparkSession | None = None) -> PipelineModel
     return r.load(path)
 
 
-def holdout_auc(scored: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
+def holdout_auc(scored: DataFrame, classes: Sequence[str] = CLASSES, rows_hint: int | None = None) -> DataFrame:
     """``class, n_rows, n_positive, auc`` of ``p_<suffix>`` against each class target."""
-    parts = [auc_table(scored, cls, f"p_{SUFFIX[cls]}").select(F.lit(cls).alias("class"), "*") for cls in classes]
+    parts = [auc_table(scored, cls, f"p_{SUFFIX[cls]}", rows_hint=rows_hint).select(F.lit(cls).alias("class"), "*") for cls in classes]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

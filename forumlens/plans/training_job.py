@@ -28,6 +28,7 @@ class TrainingResult:
     data: DataFrame
     cv: dict[str, model.CrossValidation]
     pipeline: PipelineModel
+    rows: int
 
     def unpersist(self) -> None:
         self.data.unpersist()
@@ -62,12 +63,15 @@ def train(
 ) -> TrainingResult:
     """Fit the vocabulary and both cross-validated classifiers; nothing is saved."""
     terms, data = training_frame(annotations, comments, min_df, seed, folds)
+    n = data.count()
     train_half = data.where(F.col("half") == "train")
     with ThreadPoolExecutor(max_workers=len(model.CLASSES)) as pool:
-        futures = {cls: pool.submit(model.cross_validate, train_half, cls, reg_grid, folds, "fold", max_iter) for cls in model.CLASSES}
+        futures = {
+            cls: pool.submit(model.cross_validate, train_half, cls, reg_grid, folds, "fold", max_iter, folds, n) for cls in model.CLASSES
+        }
         cvs = {cls: f.result() for cls, f in futures.items()}
     pipeline = model.sentiment_pipeline(model.vectorizer(terms), {cls: cvs[cls].model for cls in model.CLASSES})
-    return TrainingResult(terms, data, cvs, pipeline)
+    return TrainingResult(terms, data, cvs, pipeline, n)
 
 
 def summary(spark: SparkSession, result: TrainingResult) -> DataFrame:
@@ -78,7 +82,14 @@ def summary(spark: SparkSession, result: TrainingResult) -> DataFrame:
     for cls in model.CLASSES:
         scored = model.class_probability(result.cv[cls].model, test)
         rows.append(
-            (cls, len(result.terms), halves.get("train", 0), halves.get("test", 0), result.cv[cls].chosen_auc, model.auc_value(scored, cls, "p"))
+            (
+                cls,
+                len(result.terms),
+                halves.get("train", 0),
+                halves.get("test", 0),
+                result.cv[cls].chosen_auc,
+                model.auc_value(scored, cls, "p", result.rows),
+            )
         )
     schema = T.StructType(
         [
