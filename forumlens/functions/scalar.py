@@ -36,12 +36,6 @@ def epoch_to_day(epoch_seconds: Column | str, tz: str = "UTC") -> Column:
     return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
 
 
-def hour_start(epoch_seconds: Column | str) -> Column:
-    """Start of the UTC hour holding an epoch-seconds value, as a timestamp."""
-    s = _col(epoch_seconds)
-    return F.timestamp_seconds(s - F.pmod(s, F.lit(3600)))
-
-
 def day_text(day: Column | str) -> Column:
     """A date written year-month-day with month and day unpadded, as 2017-4-8."""
     d = _col(day)

@@ -55,7 +55,7 @@ def _col(c: Column | str) -> Column:
 
 def split_words(text: Column | str) -> Column:
     """Lowercased text split into raw tokens; NULL or blank text gives []."""
-    return F.filter(F.split(F.lower(F.coalesce(_col(text), F.lit(""))), SEPARATORS), lambda t: t != "")
+    return F.array_remove(F.split(F.lower(F.coalesce(_col(text), F.lit(""))), SEPARATORS), "")
 
 
 def strip_urls(text: Column | str) -> Column:
@@ -73,7 +73,7 @@ def _marked(text: Column | str) -> Column:
 
 
 def _words(s: Column) -> Column:
-    return F.filter(F.split(s, " "), lambda t: t != "")
+    return F.array_remove(F.split(s, " "), "")
 
 
 def trim_punctuation(text: Column | str) -> Column:
@@ -84,7 +84,7 @@ def trim_punctuation(text: Column | str) -> Column:
 def split_clauses(text: Column | str) -> Column:
     """array<array<string>>: the cleaned tokens grouped into non-empty clauses."""
     clauses = F.transform(F.split(_marked(text), "\n"), _words)
-    return F.filter(clauses, lambda c: F.size(c) > 0)
+    return F.array_remove(clauses, F.array().cast("array<string>"))
 
 
 def unigrams(clauses: Column | str) -> Column:

@@ -29,8 +29,6 @@ from forumlens.operators import facts
 from forumlens.operators.model import pipeline_scorer
 from forumlens.sources.upsert import read_keyed_table, upsert_latest
 
-__all__ = ["read_keyed_table"]
-
 
 def comment_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Comment Parquet files under ``folder`` (any depth) as a stream with the comments schema."""
