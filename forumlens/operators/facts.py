@@ -50,9 +50,13 @@ def hot_story_ids(comments: DataFrame, fraction: float = joins.HOT_FRACTION) ->
     return joins.hot_keys(comments.select(strip_id_prefix("link_id").alias("story_id")), "story_id", fraction)
 
 
-def join_stories(comment_rows: DataFrame, submissions: DataFrame, hot: Sequence = (), salt_cols: Sequence[str] = ("id",)) -> DataFrame:
+def join_stories(
+    comment_rows: DataFrame, submissions: DataFrame, hot: Sequence = (), salt_cols: Sequence[str] = ("id",), broadcast: bool | None = None
+) -> DataFrame:
     """Inner join of comment rows (with ``story_id``) to every story row of that id."""
-    return joins.skew_aware_join(comment_rows, story_side(submissions), "story_id", "__story_id", "inner", hot=hot, salt_cols=salt_cols)
+    return joins.skew_aware_join(
+        comment_rows, story_side(submissions), "story_id", "__story_id", "inner", hot=hot, salt_cols=salt_cols, broadcast=broadcast
+    )
 
 
 def comment_story_facts(comments: DataFrame, submissions: DataFrame, names: DataFrame, tz: str = "UTC", hot: Sequence = ()) -> DataFrame:
@@ -126,6 +130,7 @@ def copy_folded_margins(
     grams_col: str = "grams",
     weight_cols: Sequence[str] = ("w_pos", "w_neg"),
     margin_cols: Sequence[str] = ("m_pos", "m_neg"),
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Per group of identical rows: ``group_cols``, ``copies`` and the margin of one copy.
 
@@ -139,7 +144,9 @@ def copy_folded_margins(
     fractions, as the sums then are exact in any order.
     """
     w = weights.select(F.col("term").alias("__term"), *weight_cols)
-    w = F.broadcast(w) if joins.fits_broadcast(w) else w
+    if broadcast is None:
+        broadcast = joins.fits_broadcast(w)
+    w = F.broadcast(w) if broadcast else w
     exploded = rows.select(*group_cols, F.posexplode_outer(F.array_distinct(F.col(grams_col))).alias("__pos", "__term"))
     joined = exploded.join(w, "__term", "left")
     first = F.when(F.col("__pos").isNull() | (F.col("__pos") == 0), F.lit(1)).otherwise(F.lit(0))
@@ -160,6 +167,8 @@ def weight_scored_facts(
     pos_threshold: float = POSITIVE_THRESHOLD,
     neg_threshold: float = NEGATIVE_THRESHOLD,
     extra: Sequence[str] = (),
+    broadcast_weights: bool | None = None,
+    broadcast_stories: bool | None = None,
 ) -> DataFrame:
     """Scored fact rows from a linear model given as a term-weight table.
 
@@ -168,23 +177,63 @@ def weight_scored_facts(
     the scan stage, identical copies are folded with their margins before the
     shuffle and the story join, and restored afterwards.  ``extra`` adds
     ``story_id`` or comment columns (such as ``author``) to the output.
+    ``names`` may be a resolved list, and the two broadcast decisions may be
+    passed in, so that a stream makes them once rather than per micro-batch.
     """
     base = ["id", "retrieved_on", "link_id", "body", "author_flair_text", "created_utc", "score"]
     from_comments = [c for c in extra if c in comments.columns and c not in base]
     kept = kept_comments(comments).select(*base, *from_comments)
     rows = with_grams(comment_side(kept, names, tz))
     group = ["id", "retrieved_on", "story_id", "state", "day", "comment_score", *from_comments]
-    m = copy_folded_margins(rows, weights, group)
+    m = copy_folded_margins(rows, weights, group, broadcast=broadcast_weights)
     scored = m.select(
         *group,
         "copies",
         sigmoid(F.lit(float(intercepts[0])) + F.col("m_pos")).alias("p_pos"),
         sigmoid(F.lit(float(intercepts[1])) + F.col("m_neg")).alias("p_neg"),
     )
-    facts = restore_copies(join_stories(scored, submissions, hot, salt_cols=("id", "retrieved_on")))
+    facts = restore_copies(join_stories(scored, submissions, hot, salt_cols=("id", "retrieved_on"), broadcast=broadcast_stories))
     return flag(facts.select(*FACT_COLUMNS, "p_pos", "p_neg", *extra), pos_threshold, neg_threshold)
 
 
+def prepared_weight_scorer(
+    submissions: DataFrame,
+    names: DataFrame,
+    weights: DataFrame,
+    intercepts: tuple[float, float],
+    tz: str = "UTC",
+    pos_threshold: float = POSITIVE_THRESHOLD,
+    neg_threshold: float = NEGATIVE_THRESHOLD,
+):
+    """``score(comments) -> scored facts`` with the state names and broadcast decisions resolved once.
+
+    For micro-batches: each call then plans the scoring without extra jobs.
+    """
+    from forumlens.operators.states import state_name_list
+
+    listed = state_name_list(names)
+    resolved = listed if listed is not None else names
+    w_small = joins.fits_broadcast(weights.select("term", "w_pos", "w_neg"))
+    s_small = joins.fits_broadcast(story_side(submissions))
+
+    def score(comments: DataFrame) -> DataFrame:
+        return weight_scored_facts(
+            comments,
+            submissions,
+            resolved,
+            weights,
+            intercepts,
+            tz,
+            (),
+            pos_threshold,
+            neg_threshold,
+            broadcast_weights=w_small,
+            broadcast_stories=s_small,
+        )
+
+    return score
+
+
 def model_scored_facts(
     comments: DataFrame,
     submissions: DataFrame,

@@ -55,6 +55,7 @@ def skew_aware_join(
     salt_cols: Sequence[str] = (),
     salts: int = SALTS,
     broadcast_rows: int = BROADCAST_ROWS,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Equi-join ``left.left_key = right.right_key`` that copes with hot keys on the left.
 
@@ -65,12 +66,15 @@ def skew_aware_join(
       rows), and the right rows of those keys are replicated once per salt.
       Other keys join as usual.  AQE's skew handling remains as a backstop.
 
-    Column names of the two sides must not overlap.
+    ``broadcast`` passes an already made size decision (as a stream does for
+    every micro-batch).  Column names of the two sides must not overlap.
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_aware_join supports inner and left joins")
     cond = F.col(left_key) == F.col(right_key)
-    if fits_broadcast(right, broadcast_rows):
+    if broadcast is None:
+        broadcast = fits_broadcast(right, broadcast_rows)
+    if broadcast:
         return left.join(F.broadcast(right), cond, how)
     hot = list(hot)
     if not hot or not salt_cols:

@@ -27,13 +27,15 @@ def state_name_list(names: DataFrame) -> list[str] | None:
     return [r[0] for r in rows] if len(rows) <= INLINE_LIMIT else None
 
 
-def with_state(df: DataFrame, names: DataFrame, flair_col: str = "author_flair_text", out_col: str = "state") -> DataFrame:
+def with_state(df: DataFrame, names: DataFrame | list[str], flair_col: str = "author_flair_text", out_col: str = "state") -> DataFrame:
     """Add ``out_col``: the flair when it exactly equals a name in ``names``, else ''.
 
     The name table is tiny and fixed (one row per region); it is read with a
     bounded take and inlined as a set lookup.  A table beyond the bound is
-    joined instead.
+    joined instead.  A list of names (already resolved) is inlined as is.
     """
+    if isinstance(names, list):
+        return df.withColumn(out_col, state_or_empty(flair_col, names))
     listed = state_name_list(names)
     if listed is not None:
         return df.withColumn(out_col, state_or_empty(flair_col, listed))
