@@ -88,6 +88,7 @@ def term_weight_margins(
     grams_col: str = "grams",
     weight_cols: Sequence[str] = ("w_pos", "w_neg"),
     margin_cols: Sequence[str] = ("m_pos", "m_neg"),
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Per row: the sum of the weights of the distinct known terms among its grams.
 
@@ -98,7 +99,9 @@ def term_weight_margins(
     stage; a larger table is shuffled on the term with AQE splitting hot terms.
     """
     w = weights.select(F.col("term").alias("__term"), *weight_cols)
-    w = F.broadcast(w) if joins.fits_broadcast(w) else w
+    if broadcast is None:
+        broadcast = joins.fits_broadcast(w)
+    w = F.broadcast(w) if broadcast else w
     exploded = rows.select(*key_cols, *carry, F.explode_outer(F.array_distinct(F.col(grams_col))).alias("__term"))
     joined = exploded.join(w, "__term", "left")
     aggs = [F.first(c).alias(c) for c in carry]
@@ -106,9 +109,11 @@ def term_weight_margins(
     return joined.groupBy(*key_cols).agg(*aggs)
 
 
-def weight_scores(versions: DataFrame, weights: DataFrame, intercepts: tuple[float, float], carry: Sequence[str] = ()) -> DataFrame:
+def weight_scores(
+    versions: DataFrame, weights: DataFrame, intercepts: tuple[float, float], carry: Sequence[str] = (), broadcast: bool | None = None
+) -> DataFrame:
     """``id, retrieved_on, carry..., p_pos, p_neg`` for comment versions with ``grams``."""
-    margins = term_weight_margins(versions, weights, ["id", "retrieved_on"], list(carry))
+    margins = term_weight_margins(versions, weights, ["id", "retrieved_on"], list(carry), broadcast=broadcast)
     return margins.select(
         "id",
         "retrieved_on",
