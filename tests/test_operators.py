@@ -205,3 +205,28 @@ def test_weight_scores_use_distinct_terms_and_copies(spark):
     assert abs(rows[0].p_neg - 1 / (1 + math.exp(-(-1.25)))) < 1e-15
     assert abs(rows[2].p_pos - 1 / (1 + math.exp(1.0))) < 1e-15
     assert rows[0].state == "Ohio" and rows[2].state == "" and str(rows[2].day) == "1970-01-02"
+
+
+def test_compact_writes_folded_snapshot(spark, workdir):
+    cols = "id string, retrieved_on long, score long"
+    log = os.path.join(workdir, "log")
+    assert upsert.read_keyed_table(spark, log) is None
+    upsert.upsert_latest(spark.createDataFrame([("a", 1, 1), ("b", 1, 2)], cols), log)
+    upsert.upsert_latest(spark.createDataFrame([("a", 2, 5)], cols), log)
+    snap = os.path.join(workdir, "snap")
+    upsert.compact(spark, log, snap)
+    assert sorted(tuple(r) for r in spark.read.parquet(snap).select("id", "retrieved_on", "score").collect()) == [("a", 2, 5), ("b", 1, 2)]
+    with pytest.raises(Exception):
+        upsert.compact(spark, log, snap)
+
+
+def test_prepared_scorer_equals_plain_scoring(spark, sf0001):
+    from forumlens.sources import tables
+
+    c = tables.read_table(spark, sf0001, "comments")
+    subs = tables.submissions(spark, sf0001)
+    names = states.state_names(tables.map_states(spark, sf0001))
+    weights = spark.createDataFrame([("the", 0.5, -0.25), ("a", 0.125, 0.25)], "term string, w_pos double, w_neg double")
+    plain = facts.weight_scored_facts(c, subs, names, weights, (-1.0, -1.0))
+    prepared = facts.prepared_weight_scorer(subs, names, weights, (-1.0, -1.0))(c)
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, prepared.collect()))
