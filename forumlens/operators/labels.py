@@ -36,6 +36,19 @@ def labelled_rows(annotations: DataFrame, comments: DataFrame, with_text: bool =
     return with_grams(j).drop("body") if with_text else j
 
 
+def labelled_comment_rows(annotations: DataFrame, comments: DataFrame) -> DataFrame:
+    """``id, retrieved_on, body`` of every comment row that has a label (copies kept).
+
+    A semi-join on the labelled ids (broadcast when small) filters the scan,
+    so only labelled comments move on.
+    """
+    from forumlens.operators.joins import fits_broadcast
+
+    ids = annotations.select(F.col("comment_id").alias("id")).distinct()
+    ids = F.broadcast(ids) if fits_broadcast(ids) else ids
+    return comments.select("id", "retrieved_on", "body").join(ids, "id", "left_semi")
+
+
 def labelled_versions(annotations: DataFrame, comments: DataFrame) -> DataFrame:
     """Distinct versions ``(id, retrieved_on)`` of labelled comments with ``body`` and ``copies``.
 

@@ -67,3 +67,22 @@ def known_terms(
     known = F.when(F.col("__known"), F.col("__term"))
     aggs = [F.first(c).alias(c) for c in carry] + [F.array_sort(F.collect_list(known)).alias("terms")]
     return pairs.groupBy(*key_cols).agg(*aggs)
+
+
+def folded_known_terms(rows: DataFrame, vocabulary: DataFrame, group_cols: tuple[str, ...], grams_col: str = "grams") -> DataFrame:
+    """Per group of identical rows: ``group_cols``, ``copies`` and ``terms`` (sorted distinct vocabulary terms).
+
+    Like :func:`known_terms`, but ``rows`` may hold identical copies of a row
+    (same ``group_cols``); ``copies`` counts them through the position-0 mark
+    of ``posexplode_outer``, so no text column has to be deduplicated first.
+    """
+    from forumlens.operators.joins import fits_broadcast
+
+    v = vocabulary.select(F.col("term").alias("__term"), F.lit(True).alias("__known"))
+    v = F.broadcast(v) if fits_broadcast(v) else v
+    pairs = rows.select(*group_cols, F.posexplode_outer(F.array_distinct(F.col(grams_col))).alias("__pos", "__term")).join(v, "__term", "left")
+    first = F.when(F.col("__pos").isNull() | (F.col("__pos") == 0), F.lit(1)).otherwise(F.lit(0))
+    known = F.when(F.col("__known"), F.col("__term"))
+    return pairs.groupBy(*group_cols).agg(
+        F.sum(first).cast("long").alias("copies"), F.array_sort(F.array_distinct(F.collect_list(known))).alias("terms")
+    )

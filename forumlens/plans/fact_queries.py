@@ -66,8 +66,8 @@ def labelled_term_vectors(spark: SparkSession, data_dir: str, min_df: int = voca
     ann = tables.annotations(spark, data_dir)
     c = tables.comments(spark, data_dir)
     vocab = vocabulary.fit_vocabulary(labels.labelled_rows(ann, c), min_df)
-    versions = with_grams(labels.labelled_versions(ann, c))
-    known = vocabulary.known_terms(versions, vocab, ("id", "retrieved_on"), ("copies",))
+    rows = with_grams(labels.labelled_comment_rows(ann, c))
+    known = vocabulary.folded_known_terms(rows, vocab, ("id", "retrieved_on"))
     lab = ann.select(F.col("comment_id"), F.col("label").alias("raw_label"))
     joined = known.join(lab, F.col("id") == F.col("comment_id"))
     return facts.restore_copies(joined.select("id", "raw_label", "terms", "copies"))
