@@ -47,18 +47,3 @@ def labelled_comment_rows(annotations: DataFrame, comments: DataFrame) -> DataFr
     ids = annotations.select(F.col("comment_id").alias("id")).distinct()
     ids = F.broadcast(ids) if fits_broadcast(ids) else ids
     return comments.select("id", "retrieved_on", "body").join(ids, "id", "left_semi")
-
-
-def labelled_versions(annotations: DataFrame, comments: DataFrame) -> DataFrame:
-    """Distinct versions ``(id, retrieved_on)`` of labelled comments with ``body`` and ``copies``.
-
-    The comments scan is cut down by a semi-join on the labelled ids before
-    the version shuffle, so only labelled comments move.
-    """
-    from forumlens.operators.facts import comment_versions
-    from forumlens.operators.joins import fits_broadcast
-
-    ids = annotations.select(F.col("comment_id").alias("id")).distinct()
-    ids = F.broadcast(ids) if fits_broadcast(ids) else ids
-    c = comments.select("id", "retrieved_on", "body").join(ids, "id", "left_semi")
-    return comment_versions(c)

@@ -46,33 +46,10 @@ def fit_vocabulary(df: DataFrame, min_df: int = MIN_DF, grams_col: str = "grams"
     return document_frequency(df, grams_col).where(F.col("doc_count") >= F.lit(min_df))
 
 
-def known_terms(
-    rows: DataFrame,
-    vocabulary: DataFrame,
-    key_cols: tuple[str, ...],
-    carry: tuple[str, ...] = (),
-    grams_col: str = "grams",
-) -> DataFrame:
-    """Per row of ``rows`` (unique by ``key_cols``): ``terms``, its distinct vocabulary terms sorted by code point.
-
-    A vocabulary of checked size is broadcast; when ``rows`` is already
-    partitioned by ``key_cols`` explode, lookup and collect run in one stage.
-    A row with no known term gives [].
-    """
-    from forumlens.operators.joins import fits_broadcast
-
-    v = vocabulary.select(F.col("term").alias("__term"), F.lit(True).alias("__known"))
-    v = F.broadcast(v) if fits_broadcast(v) else v
-    pairs = rows.select(*key_cols, *carry, F.explode_outer(F.array_distinct(F.col(grams_col))).alias("__term")).join(v, "__term", "left")
-    known = F.when(F.col("__known"), F.col("__term"))
-    aggs = [F.first(c).alias(c) for c in carry] + [F.array_sort(F.collect_list(known)).alias("terms")]
-    return pairs.groupBy(*key_cols).agg(*aggs)
-
-
 def folded_known_terms(rows: DataFrame, vocabulary: DataFrame, group_cols: tuple[str, ...], grams_col: str = "grams") -> DataFrame:
     """Per group of identical rows: ``group_cols``, ``copies`` and ``terms`` (sorted distinct vocabulary terms).
 
-    Like :func:`known_terms`, but ``rows`` may hold identical copies of a row
+    ``rows`` may hold identical copies of a row
     (same ``group_cols``); ``copies`` counts them through the position-0 mark
     of ``posexplode_outer``, so no text column has to be deduplicated first.
     """
