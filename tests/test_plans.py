@@ -57,3 +57,17 @@ def test_weight_scored_facts_uses_hash_aggregation_only(spark, sf001):
     assert "SortAggregate" not in plan and "BatchEvalPython" not in plan
     assert plan.count("Exchange hashpartitioning") == 1
     assert plan.count("https?://") == 1
+
+
+def test_salted_story_join_equals_broadcast_join_on_real_tables(spark, sf001):
+    c = tables.read_table(spark, sf001, "comments")
+    names = states.state_names(tables.map_states(spark, sf001))
+    rows = facts.comment_side(filters.kept_comments(c).select("id", "link_id", "author_flair_text", "created_utc", "score"), names)
+    subs = tables.submissions(spark, sf001)
+    hot = facts.hot_story_ids(c)
+    assert hot, "the tables hold at least one story with 1% of the comments"
+    salted = facts.join_stories(rows, subs, hot, broadcast=False)
+    assert "__salt_l" in _plan(salted.select(*facts.FACT_COLUMNS))
+    broadcast = facts.join_stories(rows, subs, hot, broadcast=True)
+    key = facts.FACT_COLUMNS
+    assert sorted(map(tuple, salted.select(*key).collect())) == sorted(map(tuple, broadcast.select(*key).collect()))
