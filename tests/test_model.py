@@ -81,3 +81,17 @@ def test_top_weighted_terms_ranks_and_ties(spark):
     rows = [(r.direction, r.rank, r.term) for r in model.top_weighted_terms(coefs, 3).collect()]
     assert sorted(rows) == sorted([("up", 1, "a"), ("up", 2, "b"), ("up", 3, "c"), ("down", 1, "d"), ("down", 2, "e"), ("down", 3, "f")])
     assert model.top_weighted_terms(coefs, 20).count() == 12
+
+
+def test_pipeline_scoring_stays_in_the_jvm(spark):
+    ann, comments = _separable(spark, 80)
+    terms, data = training_job.training_frame(ann, comments, min_df=5)
+    try:
+        m = {cls: model.train_classifier(data, cls) for cls in model.CLASSES}
+        pipeline = model.sentiment_pipeline(model.vectorizer(terms), m)
+        scored = model.pipeline_scorer(pipeline)(comments.withColumn("grams", F.split("body", " ")))
+        plan = scored._jdf.queryExecution().executedPlan().toString()
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+        assert {"p_pos", "p_neg"} <= set(scored.columns) and "features" not in scored.columns
+    finally:
+        data.unpersist()
