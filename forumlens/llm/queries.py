@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlens.llm import exact_dedup, language_id, line_dedup, mixing, packing, quality, sharding, tables
+from forumlens.llm import exact_dedup, jaccard_join, language_id, line_dedup, mixing, packing, quality, sharding, tables
 
 WORD = r"[^\x20\x09-\x0D]+"
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
@@ -79,3 +79,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     placed = sharding.balanced_shards(sized, 24)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that share 90 % of their three-word shingles, directly or through others."""
+    return jaccard_join.link_similar(tables.documents(spark, data_dir), words_each=3, percent=90)
