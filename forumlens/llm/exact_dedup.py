@@ -67,7 +67,8 @@ def find_exact_copies(documents: DataFrame, digest: Callable[[Column], Column] =
 
     ``documents`` needs ``doc_id, text`` and must be read from files, whose names and row
     numbers locate the content.  Returns one row per document: ``doc_id, keep_id,
-    group_size, kept, digest``.  ``digest`` maps the normalized text to a string.
+    group_size, kept, digest`` and the location ``file, row``.  ``digest`` maps the
+    normalized text to a string.
 
     NULL texts are equal to empty ones.  Of rows that repeat a ``doc_id`` with the same
     text exactly one is kept.  An empty table gives an empty result.
@@ -79,7 +80,7 @@ def find_exact_copies(documents: DataFrame, digest: Callable[[Column], Column] =
     documents.select(F.col("doc_id").cast("long"), digest(normalized()).alias("digest"), *place).write.parquet(feed)
     arrivals = spark.read.parquet(feed)
     if arrivals.isEmpty():
-        return arrivals.selectExpr("doc_id", "doc_id AS keep_id", "1L AS group_size", "true AS kept", "digest")
+        return arrivals.selectExpr("doc_id", "doc_id AS keep_id", "1L AS group_size", "true AS kept", "digest", "file", "row")
     update_seen(spark.readStream.schema(arrivals.schema).parquet(feed), scratch_path(spark, "dedup-state"), seen_dir)
     matched = stored(arrivals.join(read_seen(spark, seen_dir), "digest"), "dedup-matched")
 
@@ -103,4 +104,13 @@ def find_exact_copies(documents: DataFrame, digest: Callable[[Column], Column] =
         F.col("n").alias("group_size"),
         (F.struct("doc_id", "file", "row") == F.col("keeper")).alias("kept"),
         "digest",
+        "file",
+        "row",
     )
+
+
+def drop_exact_copies(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents``, all columns unchanged, that :func:`find_exact_copies` keeps."""
+    source = documents.metadataColumn("_metadata")
+    dropped = find_exact_copies(documents).where("NOT kept")
+    return documents.join(dropped, (source["file_path"] == dropped["file"]) & (source["row_index"] == dropped["row"]), "left_anti")

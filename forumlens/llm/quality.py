@@ -9,13 +9,14 @@ stored Cholesky factor.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from forumlens.llm.tables import stored
 
@@ -120,6 +121,16 @@ def good_share(x: np.ndarray, classes: list[ClassDensity | None]) -> np.ndarray:
     return 1 / (1 + np.exp(np.clip(bad.log_density(x) - good.log_density(x), -700, 700)))
 
 
+def quality_of(classes: list[ClassDensity | None]) -> Callable[[Column], Column]:
+    """A column function from a text to its score, for use where the text is at hand."""
+
+    @F.pandas_udf(DoubleType())
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series(good_share(np.array([statistics(t) for t in texts]).reshape(-1, len(STATISTICS)), classes))
+
+    return score
+
+
 def score_quality(documents: DataFrame, labelled: DataFrame, shrinkage: float = 0.05) -> DataFrame:
     """``doc_id, score`` for every document; a higher score makes label 1 likelier.
 

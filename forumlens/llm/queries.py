@@ -43,7 +43,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents with equal texts, letter case aside, and mark the one that stays."""
     found = exact_dedup.find_exact_copies(tables.documents(spark, data_dir))
-    return found.withColumnRenamed("digest", "text_sha256")
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
