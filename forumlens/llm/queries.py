@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlens.llm import exact_dedup, jaccard_join, language_id, line_dedup, mixing, packing, quality, sharding, tables
+from forumlens.llm import exact_dedup, jaccard_join, language_id, line_dedup, mixing, packing, quality, repeated_passages, sharding, tables
 
 WORD = r"[^\x20\x09-\x0D]+"
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
@@ -84,3 +84,15 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents that share 90 % of their three-word shingles, directly or through others."""
     return jaccard_join.link_similar(tables.documents(spark, data_dir), words_each=3, percent=90)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove 50-byte strings that an earlier document has, and sum up what each document lost."""
+    cut = repeated_passages.remove_repeats(tables.documents(spark, data_dir), length=50)
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("starts").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
