@@ -17,8 +17,11 @@ from forumlens.llm.tables import stored
 from forumlens.session import scratch_path
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk, without space set aside ahead for each of its many partitions.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalized(text: str = "text") -> F.Column:
@@ -43,16 +46,18 @@ def update_seen(arrivals: DataFrame, state_dir: str, table_dir: str) -> None:
     def write(changed: DataFrame, batch: int) -> None:
         changed.write.mode("overwrite").parquet(f"{table_dir}/batch={batch}")
 
-    before = spark.conf.get(_PROVIDER, None)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in _STATE_SETTINGS}
+    for key, value in _STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         stream = seen.writeStream.outputMode("update").foreachBatch(write)
         stream.option("checkpointLocation", state_dir).trigger(availableNow=True).start().awaitTermination()
     finally:
-        if before is None:
-            spark.conf.unset(_PROVIDER)
-        else:
-            spark.conf.set(_PROVIDER, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def read_seen(spark: SparkSession, table_dir: str) -> DataFrame:
