@@ -38,15 +38,22 @@ SEPARATORS = "[ \n\t]+"
 # A URL starts at a word boundary with http:// or https://, with www, up to
 # three digits and a dot, or with a host-like run, a dot, two to four letters
 # and a slash; it takes the rest of its token.  (?U) makes \b and \d Unicode.
-URL_PATTERN = r"(?U)\b(?:https?://|www\d{0,3}[.]|[a-z0-9.\-]+[.][a-z]{2,4}/)[^ \n\t]*"
+# The lookahead only saves time: it rejects a long dotted run in one pass.
+URL_PATTERN = (
+    r"(?U)\b(?:https?://|www\d{0,3}[.]"
+    r"|(?=[a-z0-9.\-]*+/(?<=[.][a-z]{2,4}/))[a-z0-9.\-]+[.][a-z]{2,4}/)[^ \n\t]*"
+)
 
 # Leading punctuation of a token (token start = text start or after a space).
 _LEADING = "(?<![^ ])" + _PUNCT_CLASS + "+"
-# A trailing punctuation run holding a clause-ending mark; \z, not $, so that a
-# final carriage return is not treated as a line end.
-_TRAILING_END = _PUNCT_CLASS + "*[.!?,;:]" + _PUNCT_CLASS + r"*(?![^ ])"
-# Any other trailing punctuation run.
-_TRAILING = _PUNCT_CLASS + r"+(?![^ ])"
+# Any trailing punctuation run.  It is taken whole or not at all, so that a long
+# run within a token costs one pass.
+_TRAILING = "(?<!" + _PUNCT_CLASS + ")" + _PUNCT_CLASS + "++(?![^ ])"
+# A trailing run that holds a clause-ending mark.
+_TRAILING_END = (
+    "(?<!" + _PUNCT_CLASS + ")(?=" + _PUNCT_CLASS + "++(?![^ ]))"
+    "(?:(?![.!?,;:])" + _PUNCT_CLASS + ")*+[.!?,;:]" + _PUNCT_CLASS + "*+"
+)
 
 
 def _col(c: Column | str) -> Column:

@@ -27,8 +27,7 @@ def annotation_conflicts(annotations: DataFrame) -> DataFrame:
 
 
 def _ids(df: DataFrame, col: str, alias: str) -> DataFrame:
-    ids = df.select(F.col(col).alias(alias)).where(F.col(alias).isNotNull()).distinct()
-    return F.broadcast(ids) if joins.fits_broadcast(ids) else ids
+    return df.select(F.col(col).alias(alias)).where(F.col(alias).isNotNull()).distinct()
 
 
 def unmatched_annotations(annotations: DataFrame, comments: DataFrame) -> DataFrame:

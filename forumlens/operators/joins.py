@@ -102,5 +102,4 @@ def join_labels(comments: DataFrame, labels: DataFrame, comment_key: str = "id",
 
 def join_region_rates(regions: DataFrame, rates: DataFrame, key: str = "state") -> DataFrame:
     """Attach rates to each region; regions without rates get NULLs (left join)."""
-    right = F.broadcast(rates) if fits_broadcast(rates) else rates
-    return regions.join(right, key, "left")
+    return regions.join(rates, key, "left")

@@ -12,33 +12,22 @@ from forumlens.functions.scalar import state_or_empty
 # Regions of the map that are not counted as states in flair.
 NOT_A_STATE = ("Puerto Rico",)
 
-# More names than this are joined instead of inlined as a set lookup.
-INLINE_LIMIT = 1000
-
 
 def state_names(map_states: DataFrame, exclude: Iterable[str] = NOT_A_STATE) -> DataFrame:
     """Distinct region names of the map table, minus ``exclude``: one column ``state_name``."""
     return map_states.select("state_name").where(~F.col("state_name").isin(list(exclude))).distinct()
 
 
-def state_name_list(names: DataFrame) -> list[str] | None:
-    """The names as a list when there are at most ``INLINE_LIMIT`` of them, else None."""
-    rows = names.select("state_name").where(F.col("state_name").isNotNull()).distinct().take(INLINE_LIMIT + 1)
-    return [r[0] for r in rows] if len(rows) <= INLINE_LIMIT else None
+def state_name_list(names: DataFrame) -> list[str]:
+    """The names as a list; the map has one region per state and does not grow with the data."""
+    return [r[0] for r in names.select("state_name").where(F.col("state_name").isNotNull()).distinct().collect()]
 
 
 def with_state(df: DataFrame, names: DataFrame | list[str], flair_col: str = "author_flair_text", out_col: str = "state") -> DataFrame:
     """Add ``out_col``: the flair when it exactly equals a name in ``names``, else ''.
 
-    The name table is tiny and fixed (one row per region); it is read with a
-    bounded take and inlined as a set lookup.  A table beyond the bound is
-    joined instead.  A list of names (already resolved) is inlined as is.
+    The name table is tiny and fixed (one row per region) and is inlined as a set
+    lookup.  A list of names (already resolved) is inlined as is.
     """
-    if isinstance(names, list):
-        return df.withColumn(out_col, state_or_empty(flair_col, names))
-    listed = state_name_list(names)
-    if listed is not None:
-        return df.withColumn(out_col, state_or_empty(flair_col, listed))
-    lookup = names.select(F.col("state_name").alias("__state")).distinct()
-    joined = df.join(lookup, F.col(flair_col) == F.col("__state"), "left")
-    return joined.withColumn(out_col, F.coalesce(F.col("__state"), F.lit(""))).drop("__state")
+    listed = names if isinstance(names, list) else state_name_list(names)
+    return df.withColumn(out_col, state_or_empty(flair_col, listed))

@@ -1,8 +1,4 @@
-"""Ingest jobs over the crawled tables, writing under the shared checkpoint folder.
-
-Each job runs twice into the folders it created: the second run replaces the
-first one's output (``mode="overwrite"``), as a scheduled rerun would.
-"""
+"""Ingest jobs over the crawled tables, writing under the shared checkpoint folder."""
 
 from __future__ import annotations
 
@@ -16,21 +12,18 @@ def comment_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest valid copy of each comment with its ``day``, as written to a day-partitioned table."""
     raw = tables.read_table(spark, data_dir, "comments")
     table, quarantine = scratch_path(spark, "comments-table"), scratch_path(spark, "comments-quarantine")
-    ingest.run_comment_ingest(raw, table, quarantine)
-    return ingest.run_comment_ingest(raw, table, quarantine, mode="overwrite")
+    return ingest.run_comment_ingest(raw, table, quarantine)
 
 
 def submission_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest copy of each story, as written to the stories table."""
     raw = tables.read_table(spark, data_dir, "submissions")
     table = scratch_path(spark, "stories-table")
-    ingest.run_submission_ingest(raw, table)
-    return ingest.run_submission_ingest(raw, table, mode="overwrite")
+    return ingest.run_submission_ingest(raw, table)
 
 
 def annotation_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Well-formed labels as integers, read by position from the label table."""
     raw = spark.read.parquet(tables.table_path(data_dir, "annotations"))
     table, quarantine = scratch_path(spark, "labels-table"), scratch_path(spark, "labels-quarantine")
-    ingest.run_annotation_ingest(raw, table, quarantine)
-    return ingest.run_annotation_ingest(raw, table, quarantine, mode="overwrite")
+    return ingest.run_annotation_ingest(raw, table, quarantine)

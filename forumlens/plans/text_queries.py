@@ -59,8 +59,6 @@ def sql_text_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     from forumlens.operators.states import state_name_list, state_names
 
     names = state_name_list(state_names(tables.map_states(spark, data_dir)))
-    if names is None:
-        raise ValueError("too many state names to inline in a SQL function")
     register_sql_functions(spark, names)
     view = "forumlens_comments_" + format(abs(hash(data_dir)), "x")
     tables.comments(spark, data_dir).createOrReplaceTempView(view)

@@ -1,3 +1,5 @@
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -5,8 +7,8 @@ from forumlens.functions import text
 
 # Hand-traced inputs and their expected n-gram lists (space separated).
 CASES = [
-    ("hello\nhi. my name is justin. I love python!!",
-     "hello hi my name is justin i love python hello_hi my_name name_is is_justin i_love love_python my_name_is name_is_justin i_love_python"),
+    ("rain\nagain. we walk to town. They like it!!",
+     "rain again we walk to town they like it rain_again we_walk walk_to to_town they_like like_it we_walk_to walk_to_town they_like_it"),
     ("a . b", "a b a_b"),
     ("a, b", "a b"),
     ("a ,b", "a b a_b"),
@@ -67,3 +69,11 @@ def test_tokenizer_appears_once_in_plan(spark):
     g = text.with_grams(df).select(F.explode_outer("grams").alias("t"))
     plan = g._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("https?://") == 1
+
+
+def test_long_runs_of_punctuation_take_one_pass(spark):
+    runs = ["word" + "." * 20_000 + "word", "-" * 20_000 + "a", "a." * 10_000, "a." * 10_000 + "/", "x" + ".-" * 10_000]
+    started = time.monotonic()
+    found = [r[0] for r in spark.createDataFrame([(r,) for r in runs], "t string").coalesce(1).select(text.trim_punctuation("t")).collect()]
+    assert time.monotonic() - started < 20
+    assert found == [[runs[0]], ["a"], [("a." * 10_000)[:-1]], [("a." * 10_000)[:-1]], ["x"]]
