@@ -25,7 +25,7 @@ from forumlens.llm.tables import stored
 #: Ratio of the largest to the smallest set size of a band.
 BAND = 1.4
 #: In the cost of an allocation: candidates that a shared empty segment would bring, and how much each further element divides them.
-CANDIDATE_COST, ELEMENT_SELECTIVITY = 1000.0, 4.0
+CANDIDATE_COST, ELEMENT_SELECTIVITY = 50.0, 4.0
 
 #: Keys that a document shares with a hub to be compared with it at once.
 LIKELY_KEYS = 3
