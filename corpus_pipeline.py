@@ -26,6 +26,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group that shares 80 % of its five-word shingles."""
     surplus = jaccard_join.link_similar(docs).where("doc_id <> component_id").select("doc_id")
+    # as a table its size is known before the join is planned, so a short list costs no shuffle of the texts
+    surplus = tables.stored(surplus, "near-copies")
     return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
 
 
