@@ -3,6 +3,7 @@
 * Comments: explicit schema, rows without a usable story link quarantined with
   a reason, latest crawl per id, table partitioned by posting day.
 * Stories: explicit schema, latest crawl per id.
+* Crawled lines without a readable id are quarantined with their whole text.
 * Labels: read by column position as text; well-formed labels (trimmed text
   exactly 1, 0 or -1) kept as integers, the rest quarantined with the raw row.
 
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from forumlens import schemas
 from forumlens.functions.scalar import epoch_to_day
@@ -22,9 +23,23 @@ from forumlens.operators.dedup import latest_copy
 from forumlens.operators.labels import clean_label
 
 
+#: Column of scanned JSON with the text of each line that does not fit the schema.
+RAW_LINE = "raw_line"
+
+
 def scan_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """JSON-lines files (any Hadoop codec, e.g. ``.bz2``, chosen by extension) with an explicit schema."""
-    return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
+    """JSON-lines files (any Hadoop codec, e.g. ``.bz2``, chosen by extension) with an explicit schema.
+
+    ``raw_line`` keeps the text of a line that does not fit.  Where only a field has another type
+    (``"edited": false``), that field is NULL and the others are read.
+    """
+    with_line = StructType([*schema.fields, StructField(RAW_LINE, StringType())])
+    return spark.read.schema(with_line).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", RAW_LINE).json(path)
+
+
+def unreadable() -> F.Column:
+    """Whether a scanned line gave no record: it did not fit the schema and has no id."""
+    return F.col(RAW_LINE).isNotNull() & F.col("id").isNull()
 
 
 def scan_label_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -40,9 +55,12 @@ def link_problem(link_id) -> F.Column:
 
 def clean_comments(raw: DataFrame, tz: str = "UTC") -> tuple[DataFrame, DataFrame]:
     """(latest valid comment per id with ``day``, quarantined rows with ``reason``)."""
-    tagged = raw.withColumn("__reason", link_problem("link_id"))
+    reason = link_problem("link_id")
+    if RAW_LINE in raw.columns:
+        reason = F.when(unreadable(), F.lit("unreadable_line")).otherwise(reason)
+    tagged = raw.withColumn("__reason", reason)
     quarantine = tagged.where(F.col("__reason").isNotNull()).withColumnRenamed("__reason", "reason")
-    valid = tagged.where(F.col("__reason").isNull()).drop("__reason")
+    valid = tagged.where(F.col("__reason").isNull()).drop("__reason", RAW_LINE)
     latest = latest_copy(valid, "id", "retrieved_on").withColumn("day", epoch_to_day("created_utc", tz))
     return latest, quarantine
 
@@ -54,15 +72,24 @@ def run_comment_ingest(raw: DataFrame, table_path: str, quarantine_path: str, tz
     writes one contiguous slice: a busy day is split over several files and
     no task opens a file per day.
     """
-    latest, quarantine = clean_comments(raw.select(*schemas.COMMENTS.fieldNames()), tz)
+    line = [c for c in raw.columns if c == RAW_LINE]
+    latest, quarantine = clean_comments(raw.select(*schemas.COMMENTS.fieldNames(), *line), tz)
     quarantine.write.mode(mode).parquet(quarantine_path)
     latest.repartitionByRange("day", "id").write.mode(mode).partitionBy("day").parquet(table_path)
     spark = raw.sparkSession
     return spark.read.parquet(table_path).select(*schemas.COMMENTS.fieldNames(), "day")
 
 
-def run_submission_ingest(raw: DataFrame, table_path: str, mode: str = "error") -> DataFrame:
-    """Write the latest crawl of each story; returns the table as written."""
+def run_submission_ingest(raw: DataFrame, table_path: str, quarantine_path: str | None = None, mode: str = "error") -> DataFrame:
+    """Write the latest crawl of each story; returns the table as written.
+
+    Scanned JSON needs a ``quarantine_path`` for its unreadable lines.
+    """
+    if RAW_LINE in raw.columns:
+        if quarantine_path is None:
+            raise ValueError("scanned JSON needs a quarantine_path for unreadable lines")
+        raw.where(unreadable()).withColumn("reason", F.lit("unreadable_line")).write.mode(mode).parquet(quarantine_path)
+        raw = raw.where(~unreadable())
     latest_copy(raw.select(*schemas.SUBMISSIONS.fieldNames()), "id", "retrieved_on").write.mode(mode).parquet(table_path)
     return raw.sparkSession.read.parquet(table_path)
 

@@ -154,6 +154,8 @@ def test_scan_json_bz2_with_schema(spark, workdir):
     with open(path, "wb") as f:
         f.write(bz2.compress(("\n".join(lines) + "\n").encode()))
     df = ingest.scan_json(spark, path, schemas.COMMENTS)
+    assert all(r.raw_line is None for r in df.collect())
+    df = df.drop(ingest.RAW_LINE)
     assert df.schema == schemas.COMMENTS
     rows = {r.id: r for r in df.collect()}
     assert rows["c1"].score == 3 and rows["c2"].link_id is None and rows["c1"].edited is None
