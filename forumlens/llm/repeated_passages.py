@@ -5,6 +5,11 @@ prefix lengths.  A rank is a 64-bit hash of the ranks of both halves, and Spark
 groups the equal ones.  A position whose rank is unique at one length is unique at
 every greater one and drops out.  The shorter prefixes are ranked only at the
 positions that each longer one elects by its content: one in about twenty.
+
+Neighbouring positions that elect the same short prefix form a run.  Runs with the
+same bytes are compared as a whole: every document but the first loses them.  Single
+positions are ranked only in that first document, and only where the same short prefix
+also stands in other surroundings.
 """
 
 from __future__ import annotations
@@ -53,12 +58,13 @@ def elected(short: np.ndarray, count: int, span: int) -> np.ndarray:
     return np.minimum(lowest[:count], lowest[span - width :][:count])
 
 
-def ranks_of(text: str | None, length: int) -> tuple[bytes, np.ndarray, np.ndarray]:
-    """A text's bytes, the rank of each full-length prefix, and the short rank that it elects."""
-    raw = (text or "").encode()
-    first = min(FIRST, length)
-    short, full = prefix_ranks(raw, [first, length])
-    return raw, full, elected(short, len(full), length - first + 1) if len(full) else full
+def runs_of(short: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and sizes of the runs of equal elected ranks; a run over ``longest`` is split."""
+    starts = np.flatnonzero(np.r_[True, short[1:] != short[:-1]][: len(short)])
+    parts = -(-np.diff(starts, append=len(short)) // longest)
+    nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    starts = np.repeat(starts, parts) + nth * longest
+    return starts, np.diff(starts, append=len(short))
 
 
 def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
@@ -71,30 +77,55 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     NULL and short texts lose nothing and are no match for others.  ``doc_id`` must be
     unique.  An empty table gives an empty result.
     """
+    first = min(FIRST, length)
+    span = length - first + 1
 
     def elect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ranks = [np.unique(ranks_of(text.as_py(), length)[2]).view(np.int64) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ranks, pa.list_(pa.int64()))], names=["doc_id", "ranks"])
-
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found = []
+            for text in batch.column(1):
+                (short,) = prefix_ranks((text.as_py() or "").encode(), [first])
+                count = max(0, len(short) - span + 1)
+                chosen = elected(short, count, span) if count else short[:0]
+                found.append(np.unique(chosen[runs_of(chosen, span)[0]]).view(np.int64))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], names=["doc_id", "ranks"])
+
+    def runs(text: str | None) -> tuple[np.ndarray, ...]:
+        """Rank of every full-length prefix; start, size, elected rank and content hash of every run."""
+        short, full = prefix_ranks((text or "").encode(), [first, length])
+        chosen = elected(short, len(full), span) if len(full) else full
+        starts, sizes = runs_of(chosen, span)
+        # the first and the last prefix of a run cover all of its bytes
+        content = _mixed(_mixed(full[starts] * _MIX + full[starts + sizes - 1]) + sizes.astype(np.uint64))
+        return full, starts, sizes, chosen[starts], content
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text, repeated_ranks in zip(*batch.columns, strict=True):
+                _, starts, sizes, ranks, content = runs(text.as_py())
+                at = np.isin(ranks, repeated_ranks.values.to_numpy().view(np.uint64))
+                columns = [np.full(at.sum(), doc_id.as_py()), starts[at].astype(np.int32), sizes[at].astype(np.int32)]
+                columns += [ranks[at].view(np.int64), content[at].view(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "start", "size", "rank", "content"])
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text, open_ranks in zip(*batch.columns, strict=True):
-                _, full, short = ranks_of(text.as_py(), length)
-                starts = np.flatnonzero(np.isin(short, open_ranks.values.to_numpy().view(np.uint64)))
-                columns = [np.full(len(starts), doc_id.as_py()), starts.astype(np.int32), full[starts].view(np.int64)]
+            for doc_id, text, unsure in zip(*batch.columns, strict=True):
+                full, _, sizes, _, content = runs(text.as_py())
+                at = np.flatnonzero(np.repeat(np.isin(content, unsure.values.to_numpy().view(np.uint64)), sizes))
+                columns = [np.full(len(at), doc_id.as_py()), at.astype(np.int32), full[at].view(np.int64)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "start", "rank"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, starts in zip(batch.column(1), batch.column(2), strict=True):
+            for text, repeats in zip(batch.column(1), batch.column(2), strict=True):
                 raw = np.frombuffer((text.as_py() or "").encode(), dtype=np.uint8)
                 change = np.zeros(len(raw) + 1, dtype=np.int64)
-                if starts.is_valid:
-                    at = starts.values.to_numpy()
-                    np.add.at(change, at, 1)
-                    np.add.at(change, at + length, -1)
+                if repeats.is_valid:
+                    start, size = (column.to_numpy() for column in repeats.values.flatten())
+                    np.add.at(change, start, 1)
+                    np.add.at(change, start + size + length - 1, -1)
                 gone = np.cumsum(change) > 0
                 edges = np.flatnonzero(np.diff(gone, prepend=False))
                 rows.append((len(raw), edges[::2], edges[1::2], raw[~gone[:-1]].tobytes()))
@@ -102,13 +133,27 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
             columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(types)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", *names])
 
-    def repeated(ranks: DataFrame) -> DataFrame:
-        found = ranks.groupBy("rank").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-        return found.where("first_id < last_id").select("rank", "first_id")
+    def shared(rows: DataFrame, *key: str) -> DataFrame:
+        """The keys that several documents have, each with the first of these documents."""
+        found = rows.groupBy(*key).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+        return found.where("first_id < last_id").drop("last_id")
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    short = stored(texts.mapInArrow(elect, "doc_id long, ranks array<long>"), "passages-short").select("doc_id", F.explode("ranks").alias("rank"))
-    still_open = short.join(repeated(short), "rank").groupBy("doc_id").agg(F.collect_list("rank").alias("ranks"))
-    full = stored(texts.join(still_open, "doc_id").mapInArrow(extend, "doc_id long, start int, rank long"), "passages-full")
-    removed = full.join(repeated(full), "rank").where("doc_id > first_id").groupBy("doc_id").agg(F.collect_list("start").alias("at"))
+    short = texts.mapInArrow(elect, "doc_id long, ranks array<long>").select("doc_id", F.explode("ranks").alias("rank"))
+    repeated = stored(shared(short, "rank").select("rank"), "passages-ranks")
+    by_text = short.join(repeated.hint("shuffle_hash"), "rank").groupBy("doc_id").agg(F.collect_list("rank").alias("ranks"))
+    by_text = stored(by_text, "passages-open")
+    found = texts.join(by_text, "doc_id").mapInArrow(describe, "doc_id long, start int, size int, rank long, content long")
+    found = stored(found, "passages-runs")
+
+    contents = stored(found.groupBy("rank", "content").agg(F.min("doc_id").alias("doc_id")), "passages-contents")
+    unsure = contents.join(shared(contents, "rank").select("rank"), "rank").groupBy("doc_id").agg(F.collect_list("content").alias("unsure"))
+    single = stored(texts.join(unsure, "doc_id").mapInArrow(expand, "doc_id long, start int, rank long"), "passages-single")
+    single_repeated = stored(shared(single, "rank"), "passages-single-ranks")
+
+    later_runs = found.join(contents.select("rank", "content", F.col("doc_id").alias("first_id")), ["rank", "content"])
+    later_single = single.withColumn("size", F.lit(1)).join(single_repeated.hint("shuffle_hash"), "rank")
+    later = later_runs.select("doc_id", "first_id", "start", "size").unionByName(later_single.select("doc_id", "first_id", "start", "size"))
+    removed = later.where("doc_id > first_id").groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("repeats"))
+    removed = stored(removed, "passages-removed")
     return texts.join(removed, "doc_id", "left").mapInArrow(cut, "doc_id long, n_bytes long, starts array<long>, ends array<long>, kept binary")

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forumlens.session import scratch_path
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, text, lang, source, n_chars``, one row per document."""
@@ -21,8 +23,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as a table in the shared checkpoint folder and read it back.
 
     Later steps read the table, so neither a lost executor nor a second use
-    repeats the work that led to it.
+    repeats the work that led to it.  The shuffle files of that work are removed as
+    soon as the table is written.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, scratch_path(df.sparkSession, name)
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
