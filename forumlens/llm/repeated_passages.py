@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlens.llm.tables import stored
+from forumlens.llm.tables import ScratchTables, stored
 
 #: Prefix length of the first round.
 FIRST = 20
@@ -34,16 +34,27 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
+_BYTE_RANKS = _mixed(_mixed(np.arange(1, 257, dtype=np.uint64)))
+
+
+def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Rank of two neighbouring or overlapping prefixes as one."""
+    rank = left * _MIX
+    rank += right
+    rank ^= rank >> np.uint64(32)
+    return rank
+
+
 def prefix_ranks(raw: bytes, lengths: list[int]) -> list[np.ndarray]:
     """For each ascending length, the rank of the prefix at every position that has so many bytes."""
-    rank, known, found = _mixed(np.frombuffer(raw, dtype=np.uint8) + np.uint64(1)), 1, []
+    rank, known, found = _BYTE_RANKS[np.frombuffer(raw, dtype=np.uint8)], 1, []
     for length in lengths:
         while known < length:
             # two overlapping prefixes cover any length up to twice the known one
             offset = min(known, length - known)
             if len(rank) <= offset:
                 return [*found, *[np.empty(0, dtype=np.uint64)] * (len(lengths) - len(found))]
-            rank = _mixed(rank[:-offset] * _MIX + rank[offset:])
+            rank = _joined(rank[:-offset], rank[offset:])
             known += offset
         found.append(rank)
     return found
@@ -140,20 +151,24 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     short = texts.mapInArrow(elect, "doc_id long, ranks array<long>").select("doc_id", F.explode("ranks").alias("rank"))
-    repeated = stored(shared(short, "rank").select("rank"), "passages-ranks")
-    by_text = short.join(repeated.hint("shuffle_hash"), "rank").groupBy("doc_id").agg(F.collect_list("rank").alias("ranks"))
-    by_text = stored(by_text, "passages-open")
-    found = texts.join(by_text, "doc_id").mapInArrow(describe, "doc_id long, start int, size int, rank long, content long")
-    found = stored(found, "passages-runs")
-
-    contents = stored(found.groupBy("rank", "content").agg(F.min("doc_id").alias("doc_id")), "passages-contents")
-    unsure = contents.join(shared(contents, "rank").select("rank"), "rank").groupBy("doc_id").agg(F.collect_list("content").alias("unsure"))
-    single = stored(texts.join(unsure, "doc_id").mapInArrow(expand, "doc_id long, start int, rank long"), "passages-single")
-    single_repeated = stored(shared(single, "rank"), "passages-single-ranks")
-
-    later_runs = found.join(contents.select("rank", "content", F.col("doc_id").alias("first_id")), ["rank", "content"])
-    later_single = single.withColumn("size", F.lit(1)).join(single_repeated.hint("shuffle_hash"), "rank")
-    later = later_runs.select("doc_id", "first_id", "start", "size").unionByName(later_single.select("doc_id", "first_id", "start", "size"))
-    removed = later.where("doc_id > first_id").groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("repeats"))
-    removed = stored(removed, "passages-removed")
+    with ScratchTables() as scratch:
+        repeated = scratch.stored(shared(short, "rank").select("rank"), "passages-ranks")
+        by_text = short.join(repeated.hint("shuffle_hash"), "rank").groupBy("doc_id").agg(F.collect_list("rank").alias("ranks"))
+        by_text = scratch.stored(by_text, "passages-open")
+        found = texts.join(by_text, "doc_id").mapInArrow(describe, "doc_id long, start int, size int, rank long, content long")
+        found = scratch.stored(found, "passages-runs")
+        contents = scratch.stored(found.groupBy("rank", "content").agg(F.min("doc_id").alias("first_id")), "passages-contents")
+        later_runs = found.join(contents, ["rank", "content"]).where("doc_id > first_id").select("doc_id", "start", "size")
+        later_runs = stored(later_runs, "passages-later-runs")
+        firsts = contents.withColumnRenamed("first_id", "doc_id")
+        unsure = firsts.join(shared(firsts, "rank").select("rank"), "rank").groupBy("doc_id").agg(F.collect_list("content").alias("unsure"))
+        unsure = stored(unsure, "passages-unsure")
+
+    with ScratchTables() as scratch:
+        single = scratch.stored(texts.join(unsure, "doc_id").mapInArrow(expand, "doc_id long, start int, rank long"), "passages-single")
+        repeated = scratch.stored(shared(single, "rank"), "passages-single-ranks")
+        later_single = single.join(repeated.hint("shuffle_hash"), "rank").where("doc_id > first_id")
+        later_single = stored(later_single.select("doc_id", "start", F.lit(1).alias("size")), "passages-later-single")
+
+    removed = later_runs.unionByName(later_single).groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("repeats"))
     return texts.join(removed, "doc_id", "left").mapInArrow(cut, "doc_id long, n_bytes long, starts array<long>, ends array<long>, kept binary")

@@ -26,7 +26,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     repeats the work that led to it.  The shuffle files of that work are removed as
     soon as the table is written.
     """
-    spark, path = df.sparkSession, scratch_path(df.sparkSession, name)
+    return _stored_at(df, scratch_path(df.sparkSession, name))
+
+
+def _stored_at(df: DataFrame, path: str) -> DataFrame:
+    spark = df.sparkSession
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
@@ -34,3 +38,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+class ScratchTables:
+    """Stored tables that are needed only within a ``with`` block, which removes those it made at its end."""
+
+    def __enter__(self) -> ScratchTables:
+        self._made: list[tuple[SparkSession, str]] = []
+        return self
+
+    def stored(self, df: DataFrame, name: str) -> DataFrame:
+        path = scratch_path(df.sparkSession, name)
+        self._made.append((df.sparkSession, path))
+        return _stored_at(df, path)
+
+    def __exit__(self, *error: object) -> None:
+        for spark, made in self._made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(made)
+            path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
