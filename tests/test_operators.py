@@ -191,6 +191,18 @@ def test_upsert_is_idempotent_and_order_free(spark, workdir):
     assert sorted(tuple(r) for r in upsert.read_keyed_table(spark, p2).select("id", "retrieved_on", "score").collect()) == expected
 
 
+def test_crawl_days_merge_as_batches_of_their_own(spark, workdir):
+    cols = "id string, retrieved_on long, score long"
+    crawls = spark.createDataFrame([("a", 1, 1), ("a", 2, 3), ("a", 86400, 5), ("b", 90000, 2), ("b", 90000, 2), ("c", None, 1)], cols)
+    log = os.path.join(workdir, "days")
+    upsert.upsert_days(crawls, log)
+    stored = [(str(r.crawl_day), r.id, r.score) for r in spark.read.parquet(log).collect()]
+    assert sorted(stored) == [("1970-01-01", "a", 3), ("1970-01-02", "a", 5), ("1970-01-02", "b", 2)]
+    upsert.upsert_days(crawls.where("retrieved_on < 86400"), log)
+    merged = upsert.read_keyed_table(spark, log).select("id", "retrieved_on", "score")
+    assert sorted(map(tuple, merged.collect())) == [("a", 86400, 5), ("b", 90000, 2)]
+
+
 def test_weight_scores_use_distinct_terms_and_copies(spark):
     weights = spark.createDataFrame([("a", 0.5, -0.25), ("b", 0.25, 0.0)], "term string, w_pos double, w_neg double")
     c = spark.createDataFrame(
