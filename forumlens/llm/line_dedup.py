@@ -12,7 +12,7 @@ SKETCH_BITS, MARGIN_ERRORS = 10, 4
 
 
 def lines_of(documents: DataFrame, min_chars: int) -> DataFrame:
-    """``doc_id, line_no, site, line`` (a 64-bit hash) for every line that is long enough to judge."""
+    """``doc_id, line_no, site, line`` (a 64-bit hash) for every line of at least ``min_chars`` characters."""
     lines = documents.select("doc_id", "site", F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
     trimmed = F.trim(F.col("raw"), F.lit(" \t\r"))
     return lines.where(F.length(trimmed) >= min_chars).select("doc_id", "line_no", "site", F.xxhash64(trimmed).alias("line"))
@@ -33,11 +33,12 @@ def cross_site_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return likely.where(sure).unionByName(exact.where(F.col("sites") >= min_sites))
 
 
-def strip_boilerplate(documents: DataFrame, min_sites: int = 10, min_chars: int = 20) -> DataFrame:
+def strip_boilerplate(documents: DataFrame, min_sites: int = 10, min_chars: int = 1) -> DataFrame:
     """Remove every line that at least ``min_sites`` distinct sites carry.
 
     ``documents`` needs ``doc_id, text, site``.  Lines are compared without the blanks
-    around them; those under ``min_chars`` characters are too short to judge and stay.
+    around them.  However short a line is, its sites alone decide, unless a higher
+    ``min_chars`` keeps shorter ones; blank lines stay.
     Returns ``doc_id, n_lines, n_removed, text``, one row per document.
 
     A NULL site adds nothing to a line's spread; a NULL text stays NULL with no lines;

@@ -160,11 +160,13 @@ def test_mix_meets_targets_and_agrees_on_reruns(spark):
 
 def test_boilerplate_lines_by_distinct_sites(spark):
     common, rare = "a line that many sites carry", "a line that one site repeats"
-    docs = [(i, f"{common}  \nown text number {i} here\n{rare if i % 12 == 0 else 'short'}", f"site{i % 12}", "x") for i in range(48)]
+    docs = [(i, f"{common}  \nown text number {i} here\n\n{rare if i % 12 == 0 else 'short'}", f"site{i % 12}", "x") for i in range(48)]
     found = line_dedup.strip_boilerplate(spark.createDataFrame([*docs, (99, None, None, "x"), (98, "", "s", "x")], "doc_id long, text string, site string, line string"))
     for row in found.collect():
         if row.doc_id < 48:
-            assert row.n_removed == 1 and row.n_lines == 3 and common not in row.text and (rare in row.text) == (row.doc_id % 12 == 0)
+            # "short" stands on eleven sites and goes like any longer line; the blank line on all twelve stays
+            last = f"\n{rare}" if row.doc_id % 12 == 0 else ""
+            assert row.n_removed == (1 if last else 2) and row.n_lines == 4 and row.text == f"own text number {row.doc_id} here\n{last}"
         else:
             assert row.n_removed == 0 and row.text == (None if row.doc_id == 99 else "")
 
