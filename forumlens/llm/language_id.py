@@ -164,7 +164,11 @@ def build_model(samples: dict[str, str]) -> LanguageModel:
 
 
 def sample_languages(labelled: DataFrame, documents_per_language: int, chars_per_document: int) -> dict[str, str]:
-    """At most so many documents of each language, and so many characters of each, in an order set by ``doc_id``."""
+    """At most so many documents of each language, and so many characters of each, in an order set by ``doc_id``.
+
+    The characters are one window at a random place of the text, also set by ``doc_id``:
+    openings are often a header or licence that many texts share, in any language.
+    """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (
         labelled.where("lang IS NOT NULL")
@@ -172,10 +176,12 @@ def sample_languages(labelled: DataFrame, documents_per_language: int, chars_per
         .where(F.col("place") <= documents_per_language)
         .select("doc_id", "place")
     )
+    places = F.greatest(F.length("text") - chars_per_document, F.lit(0)) + 1
+    start = (F.pmod(F.xxhash64("doc_id", F.lit("window")), places) + 1).cast("int")
     rows = (
         labelled.where("lang IS NOT NULL AND text IS NOT NULL")
         .join(F.broadcast(chosen), "doc_id")
-        .select("lang", "place", F.substring("text", 1, chars_per_document).alias("text"))
+        .select("lang", "place", F.substring("text", start, F.lit(chars_per_document)).alias("text"))
         .collect()
     )
     samples: dict[str, list[str]] = {}
@@ -190,7 +196,8 @@ def identify_languages(
     """``doc_id, lang_pred, score`` for every document, from its whole text.
 
     ``labelled`` has ``doc_id, text, lang``; a bounded sample of it is learned, at most
-    ``documents_per_language`` texts of ``chars_per_document`` characters per language.
+    ``documents_per_language`` texts per language, with ``chars_per_document`` characters
+    from anywhere in each.
     Texts that are NULL or have no letter get ``und`` with score 0, and so does every
     text when nothing can be learned.  Ties go to the first language by name.
     """

@@ -186,6 +186,17 @@ def test_languages_and_quality_of_held_out_texts(spark):
     assert {r.score for r in quality.score_quality(shouted, labels.limit(0)).collect()} == {0.5}
 
 
+def test_languages_are_learned_from_beyond_a_shared_header(spark):
+    rng = random.Random(6)
+    words = {"xx": ["bado", "kelu", "mi", "tora"], "yy": ["zinth", "qua", "worg", "pli"]}
+    header = " ".join(rng.choices(words["xx"], k=60))
+    rows = [(i, lang, " ".join(rng.choices(words[lang], k=300))) for i in range(120) for lang in ["xx" if i % 2 else "yy"]]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    labelled = docs.where("doc_id < 60").withColumn("text", F.when(F.col("lang") == "yy", F.concat(F.lit(f"{header} "), "text")).otherwise(F.col("text")))
+    found = {r.doc_id: r.lang_pred for r in language_id.identify_languages(docs, labelled).collect()}
+    assert found == {i: lang for i, lang, _ in rows}
+
+
 def test_fingerprints_follow_the_text(rows):
     texts = [t for _, t, _ in rows]
     prints = fingerprints.fingerprints_of(texts)
