@@ -11,6 +11,21 @@ from forumlens.llm import exact_dedup, jaccard_join, mixing, packing, quality, t
 from forumlens.llm.queries import GOOD_SCORE, SOURCE_WEIGHTS, with_word_counts
 
 
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """Add ``row_id``, which tells apart rows that differ in ``doc_id`` or text.
+
+    It is the ``doc_id`` wherever one row alone has it.  Rows whose ``doc_id`` is NULL or
+    repeated get a 64-bit hash of it and their text, so reruns agree.
+    """
+    repeated = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 OR doc_id IS NULL")
+    repeated = tables.stored(repeated.select(F.col("doc_id").alias("repeated_id")), "repeated-ids")
+    if repeated.isEmpty():
+        return docs.withColumn("row_id", F.col("doc_id"))
+    unclear = F.col("doc_id").isNull() | F.col("repeated_id").isNotNull()
+    marked = docs.join(repeated, F.col("doc_id") == F.col("repeated_id"), "left")
+    return marked.withColumn("row_id", F.when(unclear, F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id"))).drop("repeated_id")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier, fitted on all labels, rejects."""
     labelled = tables.labels(spark, sf_dir).select("doc_id", F.col("quality").alias("label"))
@@ -24,18 +39,29 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares 80 % of its five-word shingles."""
-    surplus = jaccard_join.link_similar(docs).where("doc_id <> component_id").select("doc_id")
+    """Keep the first document of each group that shares 80 % of its five-word shingles.
+
+    The first is the one with the smallest ``row_id``; rows with a NULL or repeated
+    ``doc_id`` are judged each by its own text.
+    """
+    rows = with_row_ids(docs)
+    surplus = jaccard_join.link_similar(rows.withColumn("doc_id", F.col("row_id"))).where("doc_id <> component_id")
     # as a table its size is known before the join is planned, so a short list costs no shuffle of the texts
-    surplus = tables.stored(surplus, "near-copies")
-    return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
+    surplus = tables.stored(surplus.select(F.col("doc_id").alias("row_id")), "near-copies")
+    return rows.join(surplus, "row_id", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share of words."""
+    """Repeat or leave out documents until each source has its share of words.
+
+    Rows with a NULL or repeated ``doc_id`` are drawn each on its own.  No two rows may
+    agree in both ``doc_id`` and text, which holds once exact copies are dropped.
+    """
+    rows = with_row_ids(docs)
     weights = mixing.cyclic_weights(docs.select("source").distinct(), SOURCE_WEIGHTS)
-    copies = mixing.mix_sources(with_word_counts(docs), weights).where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn("copies", F.explode(F.array_repeat("copies", F.col("copies")))).select(docs.columns)
+    sized = with_word_counts(rows).withColumn("doc_id", F.col("row_id"))
+    copies = mixing.mix_sources(sized, weights).where("copies > 0").select(F.col("doc_id").alias("row_id"), "copies")
+    return rows.join(copies, "row_id").withColumn("copies", F.explode(F.array_repeat("copies", F.col("copies")))).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from forumlens.llm import exact_dedup, fingerprints, jaccard_join, language_id, line_dedup, mixing, packing, quality, repeated_passages, sharding
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string, key string"
@@ -206,6 +207,29 @@ def test_fingerprints_follow_the_text(rows):
     assert fingerprints.likeness_of(whole, whole) == 1 and fingerprints.likeness_of(whole, part) > 0.5 > fingerprints.likeness_of(whole, other)
 
 
+def test_pipeline_keeps_rows_with_null_and_repeated_ids(spark, workdir):
+    rng = random.Random(8)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=4)) for _ in range(40)) for _ in range(36)]
+    ids = [None] * 12 + [7] * 12 + list(range(100, 112))
+    copies = [(None, texts[12].upper()), (7, texts[0]), (7, f"{texts[1]} more"), (200, f"{texts[13]} more"), (7, f"{texts[24]} more")]
+    rows = [(i, t, "en", "a") for i, t in [*zip(ids, texts, strict=True), *copies]]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").repartition(3).write.parquet(f"{workdir}/documents.parquet")
+    spark.createDataFrame([(i, 1) for i in range(100, 112)], "doc_id long, quality int").write.parquet(f"{workdir}/labels.parquet")
+
+    docs, left = spark.read.parquet(f"{workdir}/documents.parquet"), {}
+    for number, (name, stage) in enumerate(corpus_pipeline.STAGES):
+        stage(spark, docs, workdir).write.parquet(f"{workdir}/{number}")
+        docs = spark.read.parquet(f"{workdir}/{number}")
+        left[name] = docs.collect()
+    assert [len(left[name]) for name in list(left)[:3]] == [41, 39, 36]
+    kept = {(r.doc_id, r.text) for r in left["near-duplicate join"]}
+    assert sorted(t.lower().removesuffix(" more") for _, t in kept) == sorted(texts)
+    # one source grows by half: every row stays, and half of them come twice
+    mixed = [(r.doc_id, r.text) for r in left["source mixing"]]
+    assert set(mixed) == kept and len(mixed) == 54 and max(map(mixed.count, kept)) == 2
+    assert sum(r.start == 0 for r in left["packing"]) == 54
+
+
 def test_empty_tables_give_empty_results(empty):
     weights = empty.select("source", F.lit(1.0).alias("weight"))
     sized = empty.select("doc_id", "source", F.lit(1).alias("size"), F.lit("").alias("together"))
