@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from forumlens.llm.tables import stored
 
-#: Small groups are scheduled in this many hash parcels; a group of over 1/HEAVY_PARTS of a shard is a parcel of its own.
-PARCELS = 4096
+#: Small groups are scheduled in hash parcels, at least so many in all and for each shard; a group of over 1/HEAVY_PARTS of a shard is a parcel of its own.
+PARCELS, PARCELS_PER_SHARD = 4096, 170
 HEAVY_PARTS = 256
 #: Rows numbered by one window partition.
 ROWS_PER_CELL = 100_000
@@ -34,15 +34,16 @@ def balanced_shards(documents: DataFrame, shards: int) -> DataFrame:
     string, NULL counts as one value) share a shard.  Returns ``doc_id, shard, slot``
     with slots gapless from 0 in each shard, beside all other columns.
 
-    At most ``shards * HEAVY_PARTS + PARCELS`` parcels reach the driver, whatever
-    the number of groups.  A single group larger than a fair share still stays
+    The parcels that reach the driver grow with the number of shards, at most
+    ``HEAVY_PARTS + PARCELS_PER_SHARD`` for each (or ``PARCELS`` small ones in all), and
+    not with the number of groups.  A single group larger than a fair share still stays
     whole and then makes the largest shard.  An empty table gives an empty result.
     """
     spark = documents.sparkSession
     rows = stored(documents.withColumn("together", F.coalesce("together", F.lit(""))), "shard-rows")
     heavy_size = (rows.agg(F.sum("size")).first()[0] or 0) / (shards * HEAVY_PARTS)
     groups = rows.groupBy("together").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
-    parcel = F.pmod(F.xxhash64("together"), F.lit(PARCELS)).cast("string")
+    parcel = F.pmod(F.xxhash64("together"), F.lit(max(PARCELS, shards * PARCELS_PER_SHARD))).cast("string")
     heavy = F.when(F.col("size") > heavy_size, F.col("together"))
     parcels = (
         groups.select(heavy.alias("heavy"), parcel.alias("parcel"), "size", "rows")

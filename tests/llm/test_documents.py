@@ -149,6 +149,13 @@ def test_shards_are_even_gapless_and_keep_groups_together(documents, rows):
     assert len({(r.together, r.shard) for r in found}) == len({r.together for r in found})
 
 
+def test_small_groups_fill_any_number_of_shards(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "HEAVY_PARTS", 1)
+    sized = spark.range(20_000).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("together"), F.lit(1).alias("size"))
+    loads = [r["count"] for r in sharding.balanced_shards(sized, 5000).groupBy("shard").count().collect()]
+    assert len(loads) == 5000 and max(loads) <= 5
+
+
 def test_mix_meets_targets_and_agrees_on_reruns(spark):
     docs = spark.createDataFrame([(i, "a" if i % 3 else None, i % 7) for i in range(3000)], "doc_id long, source string, size long")
     weights = spark.createDataFrame([("a", 1.0), (None, 1.0)], "source string, weight double")
