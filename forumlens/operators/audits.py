@@ -38,7 +38,7 @@ def unmatched_annotations(annotations: DataFrame, comments: DataFrame) -> DataFr
 def orphan_comments(comments: DataFrame, submissions: DataFrame) -> DataFrame:
     """``id, link_id, created_utc`` of comments whose link id is NULL or names no story."""
     c = comments.select("id", "link_id", "created_utc", strip_id_prefix("link_id").alias("__sid"))
-    return c.join(_ids(submissions, "id", "__story"), F.col("__sid") == F.col("__story"), "left_anti").drop("__sid")
+    return joins.skew_aware_join(c, _ids(submissions, "id", "__story"), "__sid", "__story", "left_anti", salt_cols=("id",)).drop("__sid")
 
 
 def flair_resolution_summary(comments: DataFrame, names: DataFrame) -> DataFrame:
@@ -61,9 +61,8 @@ def duplicate_story_ids(submissions: DataFrame) -> DataFrame:
 def with_story_presence(comments: DataFrame, submissions: DataFrame) -> DataFrame:
     """Add ``has_story``: the link id (minus prefix) names at least one story row."""
     c = comments.withColumn("__sid", strip_id_prefix("link_id"))
-    s = submissions.select(F.col("id").alias("__story")).where(F.col("__story").isNotNull()).distinct().withColumn("__hit", F.lit(True))
-    s = F.broadcast(s) if joins.fits_broadcast(s) else s
-    j = c.join(s, F.col("__sid") == F.col("__story"), "left")
+    s = _ids(submissions, "id", "__story").withColumn("__hit", F.lit(True))
+    j = joins.skew_aware_join(c, s, "__sid", "__story", "left", salt_cols=comments.columns)
     return j.withColumn("has_story", F.coalesce(F.col("__hit"), F.lit(False))).drop("__sid", "__story", "__hit")
 
 

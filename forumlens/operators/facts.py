@@ -50,8 +50,16 @@ def hot_story_ids(comments: DataFrame, fraction: float = joins.HOT_FRACTION) ->
     return joins.hot_keys(comments.select(strip_id_prefix("link_id").alias("story_id")), "story_id", fraction)
 
 
+def hot_stories_unless_broadcast(comments: DataFrame, submissions: DataFrame, hot: Sequence | None, broadcast: bool | None = None) -> Sequence:
+    """``hot`` if given, else the hot story ids; none are looked up where the story side is broadcast anyway."""
+    if hot is not None:
+        return hot
+    small = joins.fits_broadcast(story_side(submissions)) if broadcast is None else broadcast
+    return () if small else hot_story_ids(comments)
+
+
 def join_stories(
-    comment_rows: DataFrame, submissions: DataFrame, hot: Sequence = (), salt_cols: Sequence[str] = ("id",), broadcast: bool | None = None
+    comment_rows: DataFrame, submissions: DataFrame, hot: Sequence | None = None, salt_cols: Sequence[str] = ("id",), broadcast: bool | None = None
 ) -> DataFrame:
     """Inner join of comment rows (with ``story_id``) to every story row of that id."""
     return joins.skew_aware_join(
@@ -59,22 +67,13 @@ def join_stories(
     )
 
 
-def comment_story_facts(comments: DataFrame, submissions: DataFrame, names: DataFrame, tz: str = "UTC", hot: Sequence = ()) -> DataFrame:
+def comment_story_facts(comments: DataFrame, submissions: DataFrame, names: DataFrame, tz: str = "UTC", hot: Sequence | None = None) -> DataFrame:
     """Kept comments joined to their stories, projected to the fact columns."""
     kept = kept_comments(comments).select("id", "link_id", "author_flair_text", "created_utc", "score")
     rows = comment_side(kept, names, tz)
     return join_stories(rows, submissions, hot).select(*FACT_COLUMNS)
 
 
-def comment_versions(comments: DataFrame) -> DataFrame:
-    """One row per distinct ``(id, retrieved_on)`` with ``copies`` = how many identical rows it had.
-
-    A partial aggregate folds copies on the map side before the shuffle.
-    """
-    others = [c for c in comments.columns if c not in ("id", "retrieved_on")]
-    return comments.groupBy("id", "retrieved_on").agg(*[F.first(c).alias(c) for c in others], F.count(F.lit(1)).alias("copies"))
-
-
 def restore_copies(df: DataFrame, copies_col: str = "copies") -> DataFrame:
     """Repeat each row ``copies`` times and drop the count."""
     return df.withColumn("__rep", F.explode(F.array_repeat(F.lit(0), F.col(copies_col).cast("int")))).drop("__rep", copies_col)
@@ -96,14 +95,10 @@ def term_weight_margins(
     ``carry`` and one margin column per weight column (0 when no term is
     known).  A weight table of checked size is broadcast, so when ``rows`` is
     already partitioned by ``key_cols`` explode, join and aggregate run in one
-    stage; a larger table is shuffled on the term with AQE splitting hot terms.
+    stage; of a larger one, which needs a ``doc_count``, frequent terms still are.
     """
-    w = weights.select(F.col("term").alias("__term"), *weight_cols)
-    if broadcast is None:
-        broadcast = joins.fits_broadcast(w)
-    w = F.broadcast(w) if broadcast else w
     exploded = rows.select(*key_cols, *carry, F.explode_outer(F.array_distinct(F.col(grams_col))).alias("__term"))
-    joined = exploded.join(w, "__term", "left")
+    joined = joins.join_terms(exploded, weights, weight_cols, broadcast)
     aggs = [F.first(c).alias(c) for c in carry]
     aggs += [F.sum(F.coalesce(F.col(wc), F.lit(0.0))).alias(mc) for wc, mc in zip(weight_cols, margin_cols)]
     return joined.groupBy(*key_cols).agg(*aggs)
@@ -148,12 +143,8 @@ def copy_folded_margins(
     comment is shuffled.  The division is exact when the weights are dyadic
     fractions, as the sums then are exact in any order.
     """
-    w = weights.select(F.col("term").alias("__term"), *weight_cols)
-    if broadcast is None:
-        broadcast = joins.fits_broadcast(w)
-    w = F.broadcast(w) if broadcast else w
     exploded = rows.select(*group_cols, F.posexplode_outer(F.array_distinct(F.col(grams_col))).alias("__pos", "__term"))
-    joined = exploded.join(w, "__term", "left")
+    joined = joins.join_terms(exploded, weights, weight_cols, broadcast)
     first = F.when(F.col("__pos").isNull() | (F.col("__pos") == 0), F.lit(1)).otherwise(F.lit(0))
     aggs = [F.sum(first).cast("long").alias("copies")]
     aggs += [F.sum(F.coalesce(F.col(wc), F.lit(0.0))).alias(mc) for wc, mc in zip(weight_cols, margin_cols)]
@@ -168,7 +159,7 @@ def weight_scored_facts(
     weights: DataFrame,
     intercepts: tuple[float, float],
     tz: str = "UTC",
-    hot: Sequence = (),
+    hot: Sequence | None = None,
     pos_threshold: float = POSITIVE_THRESHOLD,
     neg_threshold: float = NEGATIVE_THRESHOLD,
     extra: Sequence[str] = (),
@@ -197,10 +188,20 @@ def weight_scored_facts(
         sigmoid(F.lit(float(intercepts[0])) + F.col("m_pos")).alias("p_pos"),
         sigmoid(F.lit(float(intercepts[1])) + F.col("m_neg")).alias("p_neg"),
     )
+    hot = hot_stories_unless_broadcast(comments, submissions, hot, broadcast_stories)
     facts = restore_copies(join_stories(scored, submissions, hot, salt_cols=("id", "retrieved_on"), broadcast=broadcast_stories))
     return flag(facts.select(*FACT_COLUMNS, "p_pos", "p_neg", *extra), pos_threshold, neg_threshold)
 
 
+def state_rows(comments: DataFrame, submissions: DataFrame, names: DataFrame) -> DataFrame:
+    """``state, times, grams`` of kept comments with a known state; ``times`` is the number of story rows of each."""
+    kept = kept_comments(comments).select("id", "link_id", "body", "author_flair_text")
+    rows = with_state(kept, names).where("state <> ''").withColumn("story_id", strip_id_prefix("link_id"))
+    stories = submissions.groupBy(F.col("id").alias("__story_id")).agg(F.count("*").alias("times"))
+    joined = joins.skew_aware_join(rows, stories, "story_id", "__story_id", salt_cols=("id",))
+    return with_grams(joined.select("state", "times", "body")).drop("body")
+
+
 def prepared_weight_scorer(
     submissions: DataFrame,
     names: DataFrame,
@@ -229,7 +230,7 @@ def prepared_weight_scorer(
             weights,
             intercepts,
             tz,
-            (),
+            None,
             pos_threshold,
             neg_threshold,
             broadcast_weights=w_small,
@@ -245,7 +246,7 @@ def model_scored_facts(
     names: DataFrame,
     scorer,
     tz: str = "UTC",
-    hot: Sequence = (),
+    hot: Sequence | None = None,
     pos_threshold: float = POSITIVE_THRESHOLD,
     neg_threshold: float = NEGATIVE_THRESHOLD,
 ) -> DataFrame:
@@ -257,5 +258,5 @@ def model_scored_facts(
     kept = kept_comments(comments).select("id", "link_id", "body", "author_flair_text", "created_utc", "score")
     rows = with_grams(comment_side(kept, names, tz))
     scored = scorer(rows).select("id", "story_id", "state", "day", "comment_score", "p_pos", "p_neg")
-    facts = join_stories(scored, submissions, hot)
+    facts = join_stories(scored, submissions, hot_stories_unless_broadcast(comments, submissions, hot))
     return flag(facts.select(*FACT_COLUMNS, "p_pos", "p_neg"), pos_threshold, neg_threshold)

@@ -22,10 +22,13 @@ HOT_FRACTION = 0.01
 # Number of tasks a hot key is spread over.
 SALTS = 32
 
+# Most frequent terms of a large vocabulary, whose columns are broadcast.
+FREQUENT_TERMS = 10_000
+
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows; each task sends only its count, which Parquet files state in their footers."""
+    return df.count() <= max_rows
 
 
 def hot_keys(df: DataFrame, key: str, fraction: float = HOT_FRACTION) -> list:
@@ -51,7 +54,7 @@ def skew_aware_join(
     left_key: str,
     right_key: str,
     how: str = "inner",
-    hot: Sequence = (),
+    hot: Sequence | None = None,
     salt_cols: Sequence[str] = (),
     salts: int = SALTS,
     broadcast_rows: int = BROADCAST_ROWS,
@@ -64,22 +67,26 @@ def skew_aware_join(
     * Otherwise the left rows of each hot key are spread over ``salts`` tasks
       by a hash of ``salt_cols`` (deterministic, so retried tasks see the same
       rows), and the right rows of those keys are replicated once per salt.
-      Other keys join as usual.  AQE's skew handling remains as a backstop.
+      Left rows without a key are spread too.  Other keys join as usual.
+      AQE's skew handling remains as a backstop.
+
+    The hot keys are looked up in ``left`` unless given, which is cheaper where they
+    are known or ``left`` is dear to compute.
 
     ``broadcast`` passes an already made size decision (as a stream does for
     every micro-batch).  Column names of the two sides must not overlap.
     """
-    if how not in ("inner", "left"):
-        raise ValueError("skew_aware_join supports inner and left joins")
+    if how not in ("inner", "left", "left_anti"):
+        raise ValueError("skew_aware_join supports inner, left and left_anti joins")
     cond = F.col(left_key) == F.col(right_key)
     if broadcast is None:
         broadcast = fits_broadcast(right, broadcast_rows)
     if broadcast:
         return left.join(F.broadcast(right), cond, how)
-    hot = list(hot)
+    hot = hot_keys(left, left_key) if hot is None else list(hot)
     if not hot or not salt_cols:
         return left.join(right, cond, how)
-    is_hot_l = F.coalesce(F.col(left_key).isin(hot), F.lit(False))
+    is_hot_l = F.coalesce(F.col(left_key).isin(hot), F.lit(True))
     is_hot_r = F.coalesce(F.col(right_key).isin(hot), F.lit(False))
     l2 = left.withColumn("__salt_l", F.when(is_hot_l, F.pmod(F.xxhash64(*salt_cols), F.lit(salts))).otherwise(F.lit(0)).cast("long"))
     r2 = right.withColumn(
@@ -90,6 +97,28 @@ def skew_aware_join(
     return joined.drop("__salt_l", "__salt_r")
 
 
+def join_terms(exploded: DataFrame, table: DataFrame, columns: Sequence[str], broadcast: bool | None = None, frequent: int = FREQUENT_TERMS) -> DataFrame:
+    """Add ``columns`` of a term table to rows with one ``__term`` each; NULL where the table lacks the term.
+
+    A table of checked size is broadcast.  Of a larger one only the ``frequent`` terms with
+    the greatest ``doc_count`` are: their rows, most of all, need no shuffle by term, which
+    would bring all rows of one word to one task.  The rest meets its rows by a shuffle.
+    """
+    side = table.select(F.col("term").alias("__key"), F.struct(*columns).alias("__found"))
+    if broadcast is None:
+        broadcast = fits_broadcast(side)
+    if broadcast:
+        joined = exploded.join(F.broadcast(side), F.col("__term") == F.col("__key"), "left")
+        return joined.select(*exploded.columns, *[F.col(f"__found.{c}").alias(c) for c in columns])
+    top = table.orderBy(F.desc("doc_count"), "term").limit(frequent).select(F.col("term").alias("__top"), F.struct(*columns).alias("__known"))
+    marked = exploded.join(F.broadcast(top), F.col("__term") == F.col("__top"), "left")
+    # rows that are settled, or have no term, get keys that no term equals, since terms hold no blank
+    elsewhere = F.concat(F.lit(" "), F.pmod(F.xxhash64(*[c for c in exploded.columns if c != "__term"]), F.lit(1 << 16)).cast("string"))
+    open_term = F.when(F.col("__top").isNull() & F.col("__term").isNotNull(), F.col("__term")).otherwise(elsewhere)
+    joined = marked.withColumn("__open", open_term).join(side, F.col("__open") == F.col("__key"), "left")
+    return joined.select(*exploded.columns, *[F.coalesce(f"__known.{c}", f"__found.{c}").alias(c) for c in columns])
+
+
 def join_labels(comments: DataFrame, labels: DataFrame, comment_key: str = "id", label_key: str = "comment_id") -> DataFrame:
     """Every label row paired with every comment row of the same id (inner; repeats multiply).
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,14 +27,16 @@ def one_vs_rest(df: DataFrame, raw_col: str = "raw_label") -> DataFrame:
     )
 
 
-def labelled_rows(annotations: DataFrame, comments: DataFrame, with_text: bool = True) -> DataFrame:
+def labelled_rows(annotations: DataFrame, comments: DataFrame, with_text: bool = True, carry: Sequence[str] = ()) -> DataFrame:
     """Every (label row, comment row) pair of the same id: ``id, raw_label`` (+ ``grams``).
 
     No quote or sarcasm filter applies to training rows.  NULL bodies give [].
+    ``carry`` names further columns of either table to keep.
     """
-    labels = annotations.select(F.col("comment_id"), F.col("label").alias("raw_label"))
-    c = comments.select("id", "body") if with_text else comments.select("id")
-    j = join_labels(c, labels).select("id", "raw_label", *(["body"] if with_text else []))
+    from_labels = [c for c in carry if c in annotations.columns]
+    labels = annotations.select("comment_id", F.col("label").alias("raw_label"), *from_labels)
+    c = comments.select("id", *(["body"] if with_text else []), *[c for c in carry if c not in from_labels])
+    j = join_labels(c, labels).select("id", "raw_label", *carry, *(["body"] if with_text else []))
     return with_grams(j).drop("body") if with_text else j
 
 

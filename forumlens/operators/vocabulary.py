@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forumlens.operators.joins import join_terms
+
 MIN_DF = 10
 
 
@@ -53,13 +55,10 @@ def folded_known_terms(rows: DataFrame, vocabulary: DataFrame, group_cols: tuple
     (same ``group_cols``); ``copies`` counts them through the position-0 mark
     of ``posexplode_outer``, so no text column has to be deduplicated first.
     """
-    from forumlens.operators.joins import fits_broadcast
-
-    v = vocabulary.select(F.col("term").alias("__term"), F.lit(True).alias("__known"))
-    v = F.broadcast(v) if fits_broadcast(v) else v
-    pairs = rows.select(*group_cols, F.posexplode_outer(F.array_distinct(F.col(grams_col))).alias("__pos", "__term")).join(v, "__term", "left")
+    pairs = rows.select(*group_cols, F.posexplode_outer(F.array_distinct(F.col(grams_col))).alias("__pos", "__term"))
+    pairs = join_terms(pairs, vocabulary, ["doc_count"])
     first = F.when(F.col("__pos").isNull() | (F.col("__pos") == 0), F.lit(1)).otherwise(F.lit(0))
-    known = F.when(F.col("__known"), F.col("__term"))
+    known = F.when(F.col("doc_count").isNotNull(), F.col("__term"))
     return pairs.groupBy(*group_cols).agg(
         F.sum(first).cast("long").alias("copies"), F.array_sort(F.array_distinct(F.collect_list(known))).alias("terms")
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forumlens.operators import audits, facts, states
+from forumlens.operators import audits, facts, states, threads
 from forumlens.sources import tables
 
 
@@ -42,3 +42,8 @@ def daily_comment_volume(spark: SparkSession, data_dir: str, tz: str = "UTC") ->
 
 def dropped_comment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.dropped_comment_summary(tables.comments(spark, data_dir), tables.submissions(spark, data_dir))
+
+
+def comment_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``id, top_id, depth``: the top-level comment and reply depth of every comment."""
+    return threads.comment_threads(tables.read_table(spark, data_dir, "comments"))

@@ -61,7 +61,7 @@ def holdout_auc(spark: SparkSession, data_dir: str) -> DataFrame:
         scored = test
         for cls in model.CLASSES:
             scored = model.class_probability(result.cv[cls].model, scored, f"p_{model.SUFFIX[cls]}")
-        rows = model.holdout_auc(scored, rows_hint=result.rows).collect()
+        rows = model.holdout_auc(scored).collect()
         return spark.createDataFrame(rows, "class STRING, n_rows BIGINT, n_positive BIGINT, auc DOUBLE")
     finally:
         result.unpersist()

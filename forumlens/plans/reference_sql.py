@@ -185,7 +185,24 @@ COMMENT_INGEST_JOB = f"SELECT *, {DAY_OF_CREATED} AS day FROM ({latest_sql('comm
 SUBMISSION_INGEST_JOB = latest_sql("submissions")
 ANNOTATION_INGEST_JOB = "SELECT comment_id, CAST(trim(label) AS INTEGER) AS label FROM annotations WHERE trim(label) IN ('1', '0', '-1')"
 
+COMMENT_THREADS = f"""
+WITH RECURSIVE _lc AS ({latest_sql("comments")}),
+_up AS (
+  SELECT id, id AS top_id, 0 AS depth FROM _lc WHERE starts_with(parent_id, 't3_')
+  UNION ALL
+  SELECT c.id, u.top_id, u.depth + 1 FROM _up u JOIN _lc c ON c.parent_id = 't1_' || u.id
+)
+SELECT id, top_id, CAST(depth AS INTEGER) AS depth FROM _lc LEFT JOIN _up USING (id)
+"""
+
+DELETION_PURGE_JOB = f"""
+SELECT * FROM comments
+WHERE id NOT IN (SELECT id FROM ({latest_sql("comments")}) WHERE body IN ('[deleted]', '[removed]'))
+"""
+
 ALL = {
+    "comment_threads": COMMENT_THREADS,
+    "deletion_purge_job": DELETION_PURGE_JOB,
     "comment_ingest_job": COMMENT_INGEST_JOB,
     "submission_ingest_job": SUBMISSION_INGEST_JOB,
     "annotation_ingest_job": ANNOTATION_INGEST_JOB,

@@ -67,7 +67,7 @@ def train(
     train_half = data.where(F.col("half") == "train")
     with ThreadPoolExecutor(max_workers=len(model.CLASSES)) as pool:
         futures = {
-            cls: pool.submit(model.cross_validate, train_half, cls, reg_grid, folds, "fold", max_iter, folds, n) for cls in model.CLASSES
+            cls: pool.submit(model.cross_validate, train_half, cls, reg_grid, folds, "fold", max_iter, folds) for cls in model.CLASSES
         }
         cvs = {cls: f.result() for cls, f in futures.items()}
     pipeline = model.sentiment_pipeline(model.vectorizer(terms), {cls: cvs[cls].model for cls in model.CLASSES})
@@ -88,7 +88,7 @@ def summary(spark: SparkSession, result: TrainingResult) -> DataFrame:
                 halves.get("train", 0),
                 halves.get("test", 0),
                 result.cv[cls].chosen_auc,
-                model.auc_value(scored, cls, "p", result.rows),
+                model.auc_value(scored, cls, "p"),
             )
         )
     schema = T.StructType(

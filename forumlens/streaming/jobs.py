@@ -115,6 +115,6 @@ def start_stream_scoring(
     neg_threshold: float = facts.NEGATIVE_THRESHOLD,
 ) -> StreamingQuery:
     """Score arriving comments with a loaded pipeline, join their stories, append flagged facts to a Parquet sink."""
-    scored = facts.model_scored_facts(stream, submissions, names, pipeline_scorer(pipeline), pos_threshold=pos_threshold, neg_threshold=neg_threshold)
+    scored = facts.model_scored_facts(stream, submissions, names, pipeline_scorer(pipeline), hot=(), pos_threshold=pos_threshold, neg_threshold=neg_threshold)
     w = scored.select(*facts.SCORED_COLUMNS).writeStream.format("parquet").option("path", out_path).outputMode("append")
     return _start(w, checkpoint, available_now)

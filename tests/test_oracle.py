@@ -4,11 +4,11 @@ import os
 
 import pytest
 
-from forumlens.plans import audit_queries, fact_queries, ingest_queries, reference_sql, text_queries
+from forumlens.plans import audit_queries, fact_queries, ingest_queries, purge_job, reference_sql, text_queries
 
 from .oracle import compare, duck
 
-MODULES = (text_queries, fact_queries, audit_queries, ingest_queries)
+MODULES = (text_queries, fact_queries, audit_queries, ingest_queries, purge_job)
 
 
 def _query(name):

@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from forumlens.functions.text import with_grams
 from forumlens.operators import facts, filters, states
 from forumlens.sources import tables
@@ -37,7 +39,7 @@ def test_weight_scoring_explode_join_and_aggregate_in_one_stage(spark, sf001):
     c = tables.read_table(spark, sf001, "comments")
     names = states.state_names(tables.map_states(spark, sf001))
     weights = spark.createDataFrame([("the", 0.5, 0.5)], "term string, w_pos double, w_neg double")
-    versions = wg(facts.comment_side(facts.comment_versions(filters.kept_comments(c)), names))
+    versions = wg(facts.comment_side(filters.kept_comments(c).withColumn("copies", F.lit(1)), names))
     m = facts.weight_scores(versions, weights, (-1.0, -1.0), ["copies"])
     plan = _plan(m)
     assert "BroadcastHashJoin" in plan

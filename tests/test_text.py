@@ -7,8 +7,7 @@ from forumlens.functions import text
 
 # Hand-traced inputs and their expected n-gram lists (space separated).
 CASES = [
-    ("rain\nagain. we walk to town. They like it!!",
-     "rain again we walk to town they like it rain_again we_walk walk_to to_town they_like like_it we_walk_to walk_to_town they_like_it"),
+    ("Votes: 12\tseats, 3\nopen?", "votes 12 seats 3 open 12_seats 3_open"),
     ("a . b", "a b a_b"),
     ("a, b", "a b"),
     ("a ,b", "a b a_b"),
