@@ -7,7 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlens.llm import exact_dedup, jaccard_join, language_id, line_dedup, mixing, packing, quality, repeated_passages, sharding, tables
+from forumlens.llm import (
+    exact_dedup,
+    jaccard_join,
+    language_id,
+    lexical_search,
+    line_dedup,
+    mixing,
+    packing,
+    quality,
+    repeated_passages,
+    sharding,
+    simhash_join,
+    tables,
+)
 
 WORD = r"[^\x20\x09-\x0D]+"
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
@@ -96,3 +109,13 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("starts").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to see what the corpus gives away of it."""
+    return lexical_search.search_items(tables.documents(spark, data_dir), tables.benchmark(spark, data_dir))
+
+
+def near_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose fingerprints differ in at most three bits, directly or through others."""
+    return simhash_join.link_near_prints(tables.documents(spark, data_dir))

@@ -19,6 +19,11 @@ def labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/labels.parquet")
 
 
+def benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``item_id, text``: the questions of evaluation sets, which do not grow with the documents."""
+    return spark.read.parquet(f"{data_dir}/benchmark.parquet")
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as a table in the shared checkpoint folder and read it back.
 
