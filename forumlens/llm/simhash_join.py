@@ -109,21 +109,20 @@ def linked_within(groups: DataFrame) -> DataFrame:
 def near_prints(prints: DataFrame, crowded: int = CROWDED) -> DataFrame:
     """``a, b``: links between the distinct fingerprints ``print`` that differ in at most three bits, enough to join them all.
 
-    Keys of a single fingerprint, by far the most, are counted but not grouped.  A crowded
-    key is refined: of the other half, again, one half differs in at most one bit.  What
-    then shares a key agrees in 46 bits, so no group can exceed 2**18 fingerprints.
+    The keys are shuffled once; those of a single fingerprint, by far the most, are dropped
+    where they arrive.  A crowded key is refined: of the other half, again, one half differs
+    in at most one bit.  What then shares a key agrees in 46 bits, so no group can exceed
+    2**18 fingerprints.
     """
-    keys = prints.select("print", _variants("print", _literal(wildcard_masks(range(BITS)))).alias("place", "key"))
-    ends = F.count("*").alias("n"), F.min("print").alias("a"), F.max("print").alias("b")
-    shared = stored(keys.groupBy("place", "key").agg(*ends).where("n > 1"), "simhash-keys")
-    pairs = shared.where("n = 2").where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= DIFFERING).select("a", "b")
-    members = stored(keys.join(shared.where("n > 2").select("place", "key", "n"), ["place", "key"]), "simhash-members")
+    keys = prints.select("print", _variants("print", _literal(wildcard_masks(range(BITS)))).alias("place", "key")).repartition("place", "key")
+    shared = keys.groupBy("place", "key").agg(F.count("print").alias("n")).where("n > 1")
+    members = stored(keys.join(shared.hint("shuffle_hash"), ["place", "key"]), "simhash-members")
     groups = members.where(F.col("n") <= crowded).groupBy("place", "key").agg(F.collect_list("print").alias("prints"))
     low, high = (_literal(wildcard_masks(half)) for half in (range(BITS // 2), range(BITS // 2, BITS)))
     other_half = F.when(F.col("place") < BITS // 2, high).otherwise(low)
     refined = members.where(F.col("n") > crowded).select("place", "key", "print", _variants("print", other_half).alias("place2", "key2"))
     fine = refined.groupBy("place", "key", "place2", "key2").agg(F.collect_list("print").alias("prints")).where("size(prints) > 1")
-    return pairs.unionByName(linked_within(groups.select("prints").unionByName(fine.select("prints")))).distinct()
+    return linked_within(groups.select("prints").unionByName(fine.select("prints"))).distinct()
 
 
 def link_near_prints(documents: DataFrame, words_each: int = 3, crowded: int = CROWDED) -> DataFrame:
