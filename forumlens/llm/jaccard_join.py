@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumlens.llm.components import connected_components
-from forumlens.llm.tables import stored
+from forumlens.llm.tables import ScratchTables, stored
 
 #: Ratio of the largest to the smallest set size of a band.
 BAND = 1.4
@@ -161,15 +161,15 @@ def shared_keys(sets: DataFrame) -> DataFrame:
     All sets drop keys in one order, so two sets that share more keys than either
     drops still share one.
     """
-    keys = sets.select("set_id", F.explode("keys").alias("key"))
-    often = keys.groupBy("key").agg(F.count("*").alias("n"), F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a <> b")
-    index = sets.select("set_id", F.inline(F.arrays_zip(F.col("keys").alias("key"), F.col("spares").alias("spare"))))
-    index = index.join(often.select("key", "n"), "key").distinct()
+    # both uses of the index read the same shuffled rows
+    index = sets.select("set_id", F.inline(F.arrays_zip(F.col("keys").alias("key"), F.col("spares").alias("spare")))).repartition("key")
+    often = index.groupBy("key").agg(F.count("spare").alias("n"), F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a <> b")
+    index = index.join(often.select("key", "n").hint("shuffle_hash"), "key").distinct()
     place = F.row_number().over(Window.partitionBy("set_id", F.col("key").bitwiseAND(3)).orderBy(F.desc("n"), "key"))
     return index.withColumn("place", place).where("place > spare").select("set_id", "key", "n")
 
 
-def rare_elements(texts: DataFrame, words_each: int, percent: int) -> DataFrame:
+def rare_elements(texts: DataFrame, words_each: int, percent: int, scratch: ScratchTables) -> DataFrame:
     """``id, element, place``: each document's rarest shingles by rarity, one more than it can lack in a similar document."""
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,7 +178,7 @@ def rare_elements(texts: DataFrame, words_each: int, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(elements, pa.list_(pa.int64()))], names=["id", "elements"])
 
     spelled = texts.select("doc_id", "text").mapInArrow(spell, "id long, elements array<long>")
-    spelled = stored(spelled, "join-elements").select("id", F.size("elements").alias("size"), F.explode("elements").alias("element"))
+    spelled = scratch.stored(spelled, "join-elements").select("id", F.size("elements").alias("size"), F.explode("elements").alias("element"))
     often = spelled.groupBy("element").agg(F.count("*").alias("n")).where("n > 1")
     # an element of one document finds nothing, but takes one of the rarest places
     shared = spelled.join(often, "element")
@@ -223,6 +223,33 @@ def with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
     return rows.join(named, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
+def all_links(documents: DataFrame, index: DataFrame, words_each: int, percent: int, scratch: ScratchTables) -> DataFrame:
+    """``high, low``: verified links that join all similar sets of the ``index`` of shared keys."""
+    members = index.groupBy("id", "size").agg(F.sum("n").alias("rank"))
+    wanted = members.select(F.col("id").alias("doc_id"))
+    texts = scratch.stored(documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "join-texts")
+
+    hubs = index.join(members, ["id", "size"]).groupBy("key").agg(F.max(F.struct("rank", "id", "size")).alias("hub"))
+    starred = index.join(hubs, "key").select("id", "size", F.col("hub.id").alias("other"), F.col("hub.size").alias("other_size"))
+    starred = scratch.stored(ordered_pairs(starred, percent).where(F.col("often") >= LIKELY_KEYS), "join-starred")
+    links = scratch.stored(verified(starred, texts, words_each, percent), "join-links")
+
+    placed = scratch.stored(with_component(index.select("key", "id", "size"), links), "join-placed")
+    split = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b")
+    apart = scratch.stored(placed.join(split, "key").select("id", "size", "component").distinct(), "join-apart")
+    with ScratchTables() as spelled:
+        rare = rare_elements(texts.join(apart.select(F.col("id").alias("doc_id")), "doc_id", "left_semi"), words_each, percent, spelled)
+        rare = scratch.stored(rare.join(apart, "id"), "join-rare")
+    other = rare.select("element", *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "component", "place")])
+    # what follows a similar pair's first common shingle must suffice for the rest of its overlap
+    overlap = 1 + F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
+    enough = overlap * (100 + percent) >= percent * (F.col("size") + F.col("other_size"))
+    meeting = rare.join(other, "element").where((F.col("id") > F.col("other_id")) & (F.col("component") != F.col("other_component")) & enough)
+    crossing = ordered_pairs(meeting.withColumnRenamed("other_id", "other"), percent)
+    more = verified(crossing.join(starred, ["high", "low"], "left_anti"), texts, words_each, percent)
+    return scratch.stored(links.unionByName(more), "join-links")
+
+
 def link_similar(documents: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
     """Link documents whose shingle sets share at least ``percent`` of their union.
 
@@ -240,30 +267,14 @@ def link_similar(documents: DataFrame, words_each: int = 5, percent: int = 80) -
     other.  Repeated ``doc_id`` must carry equal texts.  An empty table gives an empty
     result.
     """
-    sets = stored(describe_sets(documents, words_each, percent), "join-sets")
-    groups = stored(sets.where("size > 0").groupBy("set_id", "size").agg(F.min("doc_id").alias("id")), "join-groups")
-    index = stored(shared_keys(sets).join(groups, "set_id").select("key", "id", "size", "n"), "join-index")
-    members = index.groupBy("id", "size").agg(F.sum("n").alias("rank"))
-    texts = stored(documents.select("doc_id", "text").join(members.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "join-texts")
-
-    hubs = index.join(members, ["id", "size"]).groupBy("key").agg(F.max(F.struct("rank", "id", "size")).alias("hub"))
-    starred = index.join(hubs, "key").select("id", "size", F.col("hub.id").alias("other"), F.col("hub.size").alias("other_size"))
-    starred = stored(ordered_pairs(starred, percent).where(F.col("often") >= LIKELY_KEYS), "join-starred")
-    links = stored(verified(starred, texts, words_each, percent), "join-links")
-
-    placed = stored(with_component(index.select("key", "id", "size"), links), "join-placed")
-    split = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b")
-    apart = stored(placed.join(split, "key").select("id", "size", "component").distinct(), "join-apart")
-    rare = rare_elements(texts.join(apart.select(F.col("id").alias("doc_id")), "doc_id", "left_semi"), words_each, percent)
-    rare = stored(rare.join(apart, "id"), "join-rare")
-    other = rare.select("element", *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "component", "place")])
-    # what follows a similar pair's first common shingle must suffice for the rest of its overlap
-    overlap = 1 + F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
-    enough = overlap * (100 + percent) >= percent * (F.col("size") + F.col("other_size"))
-    meeting = rare.join(other, "element").where((F.col("id") > F.col("other_id")) & (F.col("component") != F.col("other_component")) & enough)
-    crossing = ordered_pairs(meeting.withColumnRenamed("other_id", "other"), percent)
-    more = verified(crossing.join(starred, ["high", "low"], "left_anti"), texts, words_each, percent)
-    named = with_component(groups, stored(links.unionByName(more), "join-links"))
-    return sets.join(named.select("set_id", "size", "component"), ["set_id", "size"], "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
-    )
+    with ScratchTables() as scratch:
+        with ScratchTables() as keyed:
+            described = keyed.stored(describe_sets(documents, words_each, percent), "join-keys")
+            sets = scratch.stored(described.select("doc_id", "size", "set_id"), "join-sets")
+            groups = scratch.stored(sets.where("size > 0").groupBy("set_id", "size").agg(F.min("doc_id").alias("id")), "join-groups")
+            index = scratch.stored(shared_keys(described).join(groups, "set_id").select("key", "id", "size", "n"), "join-index")
+        named = with_component(groups, all_links(documents, index, words_each, percent, scratch))
+        linked = sets.join(named.select("set_id", "size", "component"), ["set_id", "size"], "left")
+        return stored(
+            linked.select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")), "join-components"
+        )
