@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlens.llm.tables import stored
+from forumlens.llm.tables import join_by_frequency, stored
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest node around it."""
     around = links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low"))).toDF("node", "other")
-    least = around.groupBy("node").agg(F.min("other").alias("least")).select("node", F.least("node", "least").alias("least"))
-    return around.join(least, "node").where("other > node").select(F.col("other").alias("high"), F.col("least").alias("low")).distinct()
+    least = around.groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("n")).select("node", F.least("node", "least").alias("least"), "n")
+    # the smallest node of a large group has a link to each member
+    joined = join_by_frequency(around, stored(least, "component-nodes"), "node", "n")
+    return joined.where("other > node").select(F.col("other").alias("high"), F.col("least").alias("low")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:

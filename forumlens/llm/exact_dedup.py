@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlens.llm.tables import stored
+from forumlens.llm.tables import join_by_frequency, stored
 from forumlens.session import scratch_path
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -87,7 +87,8 @@ def find_exact_copies(documents: DataFrame, digest: Callable[[Column], Column] =
     if arrivals.isEmpty():
         return arrivals.selectExpr("doc_id", "doc_id AS keep_id", "1L AS group_size", "true AS kept", "digest", "file", "row")
     update_seen(spark.readStream.schema(arrivals.schema).parquet(feed), scratch_path(spark, "dedup-state"), seen_dir)
-    matched = stored(arrivals.join(read_seen(spark, seen_dir), "digest"), "dedup-matched")
+    seen = stored(read_seen(spark, seen_dir), "dedup-digests")
+    matched = stored(join_by_frequency(arrivals, seen, "digest", "n"), "dedup-matched")
 
     hits = matched.where("n > 1").select("doc_id", "digest", "file", "row")
     content = documents.select(normalized().alias("content"), *place)

@@ -47,9 +47,12 @@ def strip_boilerplate(documents: DataFrame, min_sites: int = 10, min_chars: int
     """
     lines = stored(lines_of(documents, min_chars), "line-hashes")
     common = stored(cross_site_lines(lines, min_sites).select("line"), "line-boilerplate")
-    removed = lines.join(common, "line").groupBy("doc_id").agg(F.collect_set("line_no").alias("removed"))
+    removed = lines.join(common, "line").groupBy("doc_id").agg(F.array_sort(F.collect_set("line_no")).alias("removed"))
     parts = documents.select("doc_id", F.split("text", "\n").alias("parts")).join(removed, "doc_id", "left")
-    kept = F.filter("parts", lambda _, i: ~F.array_contains(F.coalesce("removed", F.array().cast("array<int>")), i))
+    # what stays are the stretches between removed lines, so time grows with the number of lines only
+    gone = F.coalesce("removed", F.array().cast("array<int>"))
+    after, until = F.concat(F.array(F.lit(-1)), gone), F.concat(gone, F.array(F.size("parts")))
+    kept = F.flatten(F.transform(F.arrays_zip(after.alias("after"), until.alias("until")), lambda gap: F.slice("parts", gap["after"] + 2, gap["until"] - gap["after"] - 1)))
     return parts.select(
         "doc_id",
         F.coalesce(F.size("parts"), F.lit(0)).alias("n_lines"),

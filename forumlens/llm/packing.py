@@ -74,7 +74,7 @@ def best_cuts(places: list[int], costs: list[float], window: int) -> list[int]:
     return [places[i] for i in reversed(cuts)]
 
 
-def pack_run(doc_ids: list[int], tokens: list[np.ndarray], ends: np.ndarray, window: int, first_sequence: int) -> tuple[pa.RecordBatch, int]:
+def pack_run(doc_ids: list[int | None], tokens: list[np.ndarray], ends: np.ndarray, window: int, first_sequence: int) -> tuple[pa.RecordBatch, int]:
     """Pieces of the windows that hold these documents, and how many windows there are."""
     ids = np.concatenate(tokens).astype("<u4")
     limits = np.concatenate(([0], np.cumsum([len(t) for t in tokens])))
@@ -90,9 +90,9 @@ def pack_run(doc_ids: list[int], tokens: list[np.ndarray], ends: np.ndarray, win
     doc = np.searchsorted(limits, starts, side="right") - 1
     sequence = np.searchsorted(cuts, starts, side="right") - 1
     raw = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer((bounds * 4).astype(np.int32)), pa.py_buffer(ids)])
-    columns = [np.array(doc_ids, dtype=np.int64)[doc], starts - limits[doc], raw, np.diff(limits)[doc], first_sequence + sequence, starts - cuts[sequence]]
+    columns = [pa.array(doc_ids, pa.int64()).take(pa.array(doc)), starts - limits[doc], raw, np.diff(limits)[doc], first_sequence + sequence, starts - cuts[sequence]]
     names = ["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset"]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names), len(cuts) - 1
+    return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names=names), len(cuts) - 1
 
 
 def pack_documents(documents: DataFrame, tokenizer_dir: str, window: int = 1024) -> DataFrame:
@@ -104,9 +104,9 @@ def pack_documents(documents: DataFrame, tokenizer_dir: str, window: int = 1024)
     ``sequence_id`` and ``offset`` (its place in the sequence, gapless from 0).
 
     Every input partition packs its own rows, so nothing is shuffled.  A NULL or empty
-    text gives the separator alone; repeated rows are packed as often as they occur;
-    ``doc_id`` may be NULL only if it never has to be told apart (it is then -1); an
-    empty table gives no piece.  ``tokenizer_dir`` must be readable on every executor.
+    text gives the separator alone; a very long one fills as many sequences as it needs;
+    repeated rows are packed as often as they occur; a NULL ``doc_id`` stays NULL; an empty
+    table gives no piece.  ``tokenizer_dir`` must be readable on every executor.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +117,7 @@ def pack_documents(documents: DataFrame, tokenizer_dir: str, window: int = 1024)
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 ids = encode(encoder, text.as_py() or "")
                 ids.append(0)
-                doc_ids.append(-1 if doc_id is None else doc_id)
+                doc_ids.append(doc_id)
                 tokens.append(np.array(ids, dtype=np.uint32))
                 held += len(ids)
                 if held >= RUN_TOKENS:

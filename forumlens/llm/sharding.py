@@ -32,7 +32,8 @@ def balanced_shards(documents: DataFrame, shards: int) -> DataFrame:
 
     ``documents`` needs ``doc_id, together, size``; rows with equal ``together`` (a
     string, NULL counts as one value) share a shard.  Returns ``doc_id, shard, slot``
-    with slots gapless from 0 in each shard, beside all other columns.
+    with slots gapless from 0 in each shard, beside all other columns but earlier ``shard`` and
+    ``slot`` ones, which these replace.
 
     The parcels that reach the driver grow with the number of shards, at most
     ``HEAVY_PARTS + PARCELS_PER_SHARD`` for each (or ``PARCELS`` small ones in all), and
@@ -40,7 +41,8 @@ def balanced_shards(documents: DataFrame, shards: int) -> DataFrame:
     whole and then makes the largest shard.  An empty table gives an empty result.
     """
     spark = documents.sparkSession
-    rows = stored(documents.withColumn("together", F.coalesce("together", F.lit(""))), "shard-rows")
+    carried = F.struct(*[c for c in documents.columns if c not in ("doc_id", "together", "size", "shard", "slot")], F.lit(None).alias("_")).alias("carried")
+    rows = stored(documents.select("doc_id", F.coalesce("together", F.lit("")).alias("together"), "size", carried), "shard-rows")
     heavy_size = (rows.agg(F.sum("size")).first()[0] or 0) / (shards * HEAVY_PARTS)
     groups = rows.groupBy("together").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
     parcel = F.pmod(F.xxhash64("together"), F.lit(max(PARCELS, shards * PARCELS_PER_SHARD))).cast("string")
@@ -74,5 +76,5 @@ def balanced_shards(documents: DataFrame, shards: int) -> DataFrame:
         celled.withColumn("number", number)
         .join(starts, ["parcel", "cell"])
         .withColumn("slot", F.col("first") + F.col("number"))
-        .drop("parcel", "cell", "number", "first")
+        .select("doc_id", "together", "size", *[F.col(f"carried.`{c}`") for c in documents.columns if c in rows.schema["carried"].dataType.names], "shard", "slot")
     )

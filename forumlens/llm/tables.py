@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forumlens.session import scratch_path
 
+#: Keys that a join by frequency broadcasts.
+FREQUENT_KEYS = 1000
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -24,6 +28,16 @@ def benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/benchmark.parquet")
 
 
+def join_by_frequency(rows: DataFrame, keyed: DataFrame, key: str, times: str) -> DataFrame:
+    """Join ``rows`` to a stored table with one row per ``key``, which counts them in ``times``.
+
+    The most frequent keys, a fixed number of them, are broadcast, so their rows stay where
+    they are; only those of other keys are shuffled.
+    """
+    top = F.broadcast(keyed.orderBy(F.desc(times), key).limit(FREQUENT_KEYS))
+    return rows.join(top, key).unionByName(rows.join(top.select(key), key, "left_anti").join(keyed, key))
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as a table in the shared checkpoint folder and read it back.
 
