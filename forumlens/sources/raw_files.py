@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from forumlens import schemas
 from forumlens.sources.ingest import RAW_LINE, scan_json, unreadable
+from forumlens.sources.tables import register_views
 
 #: Partition column of a loaded JSON folder and its two values.
 STATE, CLEAN, BROKEN = "line_state", "clean", "broken"
@@ -53,17 +54,21 @@ def load_raw_files(
 ) -> DataFrame:
     """Load the three raw inputs into ``comments``, ``submissions`` and ``annotations`` under ``out``.
 
+    ``spark.sql`` knows the clean tables by the same names from then on.
+
     Returns one row per record or broken line: ``source, id, text, created_utc, bad_line``.
     ``text`` is the body, the title or the label.  A broken line has only its source and
     its full text, as ``bad_line``.
     """
-    rows = []
+    rows, views = [], {}
     for name, path, text in (("comments", comments, "body"), ("submissions", submissions, "title")):
         clean, broken = load_json_lines(spark, path, schemas.BY_NAME[name], f"{out}/{name}", mode)
+        views[name] = clean
         rows.append(clean.select(F.lit(name).alias("source"), "id", F.col(text).alias("text"), "created_utc", F.lit(None).cast("string").alias("bad_line")))
         rows.append(broken.select(F.lit(name).alias("source"), F.col(RAW_LINE).alias("bad_line")))
-    marked = load_csv_by_position(spark, labels, schemas.ANNOTATIONS, f"{out}/annotations", line_separator, mode)
+    views["annotations"] = marked = load_csv_by_position(spark, labels, schemas.ANNOTATIONS, f"{out}/annotations", line_separator, mode)
     rows.append(marked.select(F.lit("annotations").alias("source"), F.col("comment_id").alias("id"), F.col("label").alias("text")))
+    register_views(spark, **views)
     summary = rows[0]
     for more in rows[1:]:
         summary = summary.unionByName(more, allowMissingColumns=True)

@@ -6,9 +6,9 @@ Results are written so that replaying a micro-batch after a failure changes
 nothing:
 
 * ingest appends each micro-batch to a keyed log read as "latest crawl wins";
-* running rates append one partial aggregate per micro-batch tagged with its
-  epoch; a replayed epoch writes identical rows, which the reader drops before
-  summing the partials;
+* running rates keep a table of totals: each micro-batch adds its sums to the
+  totals from before its epoch and appends those of its own keys, read as the
+  latest epoch per key, so a replayed epoch writes identical rows;
 * hourly volume is a native streaming aggregation over event-time windows
   without a watermark, so late rows are always counted; updated windows are
   appended with their epoch and read as the latest epoch per window;
@@ -55,36 +55,37 @@ def start_comment_ingest(stream: DataFrame, table_path: str, checkpoint: str, av
     return _start(stream.writeStream.foreachBatch(merge), checkpoint, available_now)
 
 
-def start_rate_partials(
+def start_running_rates(
     stream: DataFrame,
-    partials_path: str,
+    table_path: str,
     checkpoint: str,
     key: str,
     score_batch: Callable[[DataFrame], DataFrame],
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Per micro-batch: score and flag the rows, then append ``key, n, pos, neg, epoch`` sums."""
-
-    def partial(batch: DataFrame, epoch_id: int) -> None:
-        scored = score_batch(batch)
-        sums = scored.groupBy(key).agg(
-            F.count(F.lit(1)).alias("n"), F.sum(F.col("pos").cast("long")).alias("pos"), F.sum(F.col("neg").cast("long")).alias("neg")
-        )
-        sums.withColumn("epoch", F.lit(epoch_id).cast("long")).write.mode("append").parquet(partials_path)
-
-    return _start(stream.writeStream.foreachBatch(partial), checkpoint, available_now)
-
-
-def rates_from_partials(spark: SparkSession, partials_path: str, key: str, out_key: str | None = None) -> DataFrame:
-    """``key, Positive, Negative`` from the summed per-batch partials."""
-    p = spark.read.parquet(partials_path).dropDuplicates(["epoch", key])
-    g = p.groupBy(key).agg(F.sum("n").alias("n"), F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
-    out = g.select(
-        F.col(key).alias(out_key or key),
-        (F.col("pos") / F.col("n")).cast("double").alias("Positive"),
-        (F.col("neg") / F.col("n")).cast("double").alias("Negative"),
-    )
-    return out
+    """Keep the totals ``n, pos, neg`` of every ``key`` up to date in the table at ``table_path``, batch by batch.
+
+    ``score_batch`` turns arriving comments into flagged rows.  :func:`running_rates` reads the
+    table at any time.
+    """
+
+    def merge(batch: DataFrame, epoch_id: int) -> None:
+        flagged = score_batch(batch)
+        totals = flagged.groupBy(key).agg(F.count(F.lit(1)).alias("n"), *[F.sum(F.col(c).cast("long")).alias(c) for c in ("pos", "neg")])
+        before = read_keyed_table(batch.sparkSession, table_path, key, "epoch", below=epoch_id)
+        if before is not None:
+            earlier = before.select(F.col(key).alias("__key"), F.struct("n", "pos", "neg").alias("earlier"))
+            sums = [(F.col(c) + F.coalesce(F.col(f"earlier.{c}"), F.lit(0))).alias(c) for c in ("n", "pos", "neg")]
+            totals = totals.join(earlier, F.col(key).eqNullSafe(F.col("__key")), "left").select(key, *sums)
+        totals.withColumn("epoch", F.lit(epoch_id).cast("long")).write.mode("append").parquet(table_path)
+
+    return _start(stream.writeStream.foreachBatch(merge), checkpoint, available_now)
+
+
+def running_rates(spark: SparkSession, table_path: str, key: str, out_key: str | None = None) -> DataFrame:
+    """``key, Positive, Negative`` as of the last finished micro-batch."""
+    totals = read_keyed_table(spark, table_path, key, "epoch")
+    return totals.select(F.col(key).alias(out_key or key), *[(F.col(c) / F.col("n")).alias(name) for c, name in (("pos", "Positive"), ("neg", "Negative"))])
 
 
 def start_hourly_volume(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

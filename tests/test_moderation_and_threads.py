@@ -87,6 +87,7 @@ def test_raw_files_come_back_unchanged_and_broken_lines_in_full(spark, workdir):
         ("annotations", "b", None, None, None), ("annotations", "b", 'say "no",\r\nthen', None, None),
     ]
     assert sorted(found, key=str) == sorted(expected, key=str)
+    assert spark.sql("SELECT count(*) FROM comments JOIN annotations ON id = comment_id").first()[0] == 4
 
 
 def test_a_dominant_term_is_joined_alike_with_and_without_broadcast(spark):

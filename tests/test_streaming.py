@@ -30,16 +30,20 @@ def test_ingest_and_volume_survive_restart(spark, workdir):
     assert v == [(0, 1), (1, 1), (2, 3)]
 
 
-def test_rate_partials_are_replay_safe(spark, workdir):
-    src = os.path.join(workdir, "src")
-    parts = os.path.join(workdir, "parts")
-    cp = os.path.join(workdir, "cp")
-    _rows(spark, [("a", "x", 0, 1), ("b", "y", 0, 1)]).coalesce(1).write.parquet(os.path.join(src, "c0"))
+def test_running_rates_are_readable_after_every_batch_and_replay_safe(spark, workdir):
+    src, table, cp = (os.path.join(workdir, d) for d in ("src", "rates", "cp"))
 
     def score(batch):
-        return batch.select(F.lit("k").alias("key"), F.lit(1).alias("pos"), (F.col("id") == "a").cast("int").alias("neg"))
-
-    jobs.start_rate_partials(jobs.comment_stream(spark, src), parts, cp, "key", score).awaitTermination()
-    jobs.start_rate_partials(jobs.comment_stream(spark, src), parts, cp, "key", score).awaitTermination()
-    r = jobs.rates_from_partials(spark, parts, "key").first()
-    assert (r.Positive, r.Negative) == (1.0, 0.5)
+        return batch.select(F.substring("body", 1, 1).alias("key"), F.lit(1).alias("pos"), (F.col("id") == "a").cast("int").alias("neg"))
+
+    def arrive(name, rows):
+        _rows(spark, rows).coalesce(1).write.parquet(os.path.join(src, name))
+        jobs.start_running_rates(jobs.comment_stream(spark, src), table, cp, "key", score).awaitTermination()
+        return {r.key: (r.Positive, r.Negative) for r in jobs.running_rates(spark, table, "key").collect()}
+
+    assert arrive("c0", [("a", "x", 0, 1), ("b", "x", 0, 1), ("c", "y", 0, 1)]) == {"x": (1.0, 0.5), "y": (1.0, 0.0)}
+    after = arrive("c1", [("d", "x", 0, 1), ("e", "x", 0, 1), ("a", "z", 0, 1), ("f", None, 0, 1)])
+    assert after == {"x": (1.0, 0.25), "y": (1.0, 0.0), "z": (1.0, 1.0), None: (1.0, 0.0)}
+    # a batch that is written again, as after a failure, changes nothing
+    spark.read.parquet(table).where("epoch = 1").coalesce(1).write.mode("append").parquet(table)
+    assert {r.key: (r.Positive, r.Negative) for r in jobs.running_rates(spark, table, "key").collect()} == after
