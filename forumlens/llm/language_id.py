@@ -9,7 +9,6 @@ so samples of unequal length compare fairly.
 from __future__ import annotations
 
 import functools
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,28 +18,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-#: Letters told apart; rarer ones count as one symbol that no sample contains.
-MAX_LETTERS = 200
 #: Texts are parsed side by side in lanes of this many symbols; a lane starts a new phrase.
 LANE = 256
 #: Symbols parsed at once, which bounds a task's memory.
 BLOCK = 4_000_000
 
 
+_BLANK = ord(" ")
+
+
 @functools.cache
 def _letters() -> np.ndarray:
-    """Which UTF-16 units are letters."""
-    return np.fromiter((chr(i).isalpha() for i in range(1 << 16)), dtype=bool, count=1 << 16)
+    """Which code points are letters."""
+    return np.fromiter((chr(i).isalpha() for i in range(0x110000)), dtype=bool, count=0x110000)
 
 
-def _units(text: str) -> np.ndarray:
-    return np.frombuffer(text.lower().encode("utf-16-le", "surrogatepass"), dtype="<u2")
+def letter_bytes(text: str) -> np.ndarray:
+    """The lower-cased letters of a text as UTF-8, each run of anything else as one blank.
 
-
-def to_symbols(text: str, alphabet: np.ndarray) -> np.ndarray:
-    """Letters as symbols of the alphabet; each run of anything else is one 0."""
-    symbols = alphabet[_units(text)]
-    return symbols[(symbols != 0) | np.concatenate(([True], symbols[:-1] != 0))] if len(symbols) else symbols
+    Bytes keep the alphabet small, and every letter of every script distinct.
+    """
+    points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), dtype="<u4")
+    spaced = np.where(_letters()[points], points, _BLANK).astype("<u4").tobytes().decode("utf-32-le")
+    found = np.frombuffer(spaced.encode(), dtype=np.uint8)
+    return found[(found != _BLANK) | np.concatenate(([True], found[:-1] != _BLANK))] if len(found) else found
 
 
 def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
@@ -90,7 +91,7 @@ def transition_table(edges: list[dict[int, int]], width: int) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Alphabet, and for each language its transition table and the bits of one phrase."""
+    """The symbol of each byte, and for each language its transition table and the bits of one phrase."""
 
     alphabet: np.ndarray
     languages: list[str]
@@ -135,8 +136,8 @@ class LanguageModel:
 
         held = 0
         for i, text in enumerate(texts):
-            symbols = to_symbols(text or "", self.alphabet)
-            if self.languages and (symbols.any() or any(map(str.isalpha, text or ""))):
+            symbols = self.alphabet[letter_bytes(text or "")]
+            if self.languages and symbols.any():
                 block.append((i, symbols))
                 held += len(symbols)
                 if held >= BLOCK:
@@ -149,16 +150,15 @@ class LanguageModel:
 
 def build_model(samples: dict[str, str]) -> LanguageModel:
     """Model of each language from its sample text; samples without letters are left out."""
-    seen: Counter[int] = Counter()
-    for text in samples.values():
-        units = _units(text)
-        seen.update(units[_letters()[units]].tolist())
-    known = sorted(u for u, _ in seen.most_common(MAX_LETTERS))
+    letters = {k: letter_bytes(t) for k, t in sorted(samples.items())}
+    letters = {k: b for k, b in letters.items() if (b != _BLANK).any()}
+    known = np.unique(np.concatenate([[_BLANK], *letters.values()])).astype(np.uint8)
+    known = known[known != _BLANK]
+    # bytes that no sample has share a symbol that ends every phrase; the blank is 0
     width = len(known) + 2
-    alphabet = np.where(_letters(), width - 1, 0).astype(np.uint8)
-    alphabet[known] = np.arange(1, len(known) + 1)
-    symbols = {k: to_symbols(t, alphabet) for k, t in sorted(samples.items())}
-    symbols = {k: s for k, s in symbols.items() if s.any()}
+    alphabet = np.full(256, width - 1, dtype=np.uint8)
+    alphabet[_BLANK], alphabet[known] = 0, np.arange(1, len(known) + 1)
+    symbols = {k: alphabet[b] for k, b in letters.items()}
     tables = [transition_table(suffix_automaton(s.tolist()), width) for s in symbols.values()]
     return LanguageModel(alphabet, list(symbols), tables, np.array([np.log2(len(s) + 1) for s in symbols.values()]))
 

@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from forumlens.llm import lexical_search, periodic_runs, simhash_join
+from forumlens.llm import language_id, lexical_search, periodic_runs, simhash_join
 
 SCHEMA = "doc_id long, text string, m long, bag string, print string, runs string"
 
@@ -163,3 +163,32 @@ def test_runs_equal_those_of_every_period(spark, monkeypatch):
         assert found[i].collapsed == " ".join(w for at, w in enumerate(words) if at not in dropped)
     assert periodic_runs.find_runs(table(spark, [])).count() == 0
     assert periodic_runs.find_runs(table(spark, [(None, "a"), (None, "a")])).where(F.size("runs") == 0).count() == 2
+
+
+def test_phrases_equal_those_of_a_plain_substring_search():
+    samples = {"one": "the cat sat on the mat, then ran. été 語", "two": "der kater sass auf der matte und rannte"}
+    model = language_id.build_model(samples)
+    texts = ["The cat ran", "Der Kater auf dem Mat", "語 été zzz", "q", "a, b... c"]
+    expected = []
+    for text in texts:
+        row = []
+        for name in model.languages:
+            sample, phrase, phrases = bytes(language_id.letter_bytes(samples[name])), b"", 1
+            for one in bytes(language_id.letter_bytes(text)):
+                phrase += bytes([one])
+                if phrase not in sample:
+                    # a byte that the sample lacks leaves the new phrase empty
+                    phrases, phrase = phrases + 1, phrase[-1:] if phrase[-1:] in sample else b""
+            row.append(phrases)
+        expected.append(row)
+    assert model.phrases([model.alphabet[language_id.letter_bytes(t)] for t in texts]).tolist() == expected
+
+
+def test_languages_that_share_thousands_of_letters_are_told_apart(spark):
+    rng = random.Random(9)
+    letters = [chr(0x4E00 + i) for i in range(3000)]
+    words = {lang: ["".join(rng.choices(letters, k=rng.randrange(1, 4))) for _ in range(1500)] for lang in ("aa", "bb")}
+    rows = [(i, " ".join(rng.choices(words[lang], k=80)), lang) for i in range(240) for lang in [("aa", "bb")[i % 2]]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language_id.identify_languages(docs, docs.where("doc_id < 200")).where("doc_id >= 200").collect()
+    assert all(r.lang_pred == ("aa", "bb")[r.doc_id % 2] for r in found)
