@@ -247,3 +247,21 @@ def test_empty_tables_give_empty_results(empty):
         quality.score_quality(empty, empty.select("doc_id", F.lit(1).alias("label"))),
     ):
         assert found.count() == 0
+
+
+def test_columns_with_the_names_of_inner_steps_are_kept(spark, workdir):
+    rows = [(i, f"word {i % 40} " * 5, "s", "t", 1, i, "p", "c", 9) for i in range(200)]
+    named = spark.createDataFrame(rows, "doc_id long, text string, source string, together string, size long, number long, parcel string, cell string, shard int")
+    placed = sharding.balanced_shards(named.withColumn("together", F.md5("text")), 4).collect()
+    assert len(placed) == 200 and all((r.number, r.parcel, r.cell) == (r.doc_id, "p", "c") and 0 <= r.shard < 4 for r in placed)
+
+    path = os.path.join(workdir, "named")
+    named.select("doc_id", "text", "source", F.lit("mine").alias("copies"), F.lit("own").alias("row_id")).write.parquet(path)
+    for stage in (corpus_pipeline.mix, corpus_pipeline.drop_near_copies):
+        kept = stage(spark, spark.read.parquet(path), workdir)
+        assert {(r.copies, r.row_id) for r in kept.collect()} == {("mine", "own")}
+
+
+def test_packing_keeps_documents_without_an_id_apart(spark):
+    rows = spark.createDataFrame([(None, "one"), (-1, "two"), (None, "three")], "doc_id long, text string").coalesce(1)
+    assert [r.doc_id for r in packing.pack_documents(rows, os.environ["TOKENIZER_DIR"]).orderBy("offset").collect()] == [None, -1, None]
