@@ -1,9 +1,10 @@
 """Mix sources to target weights by Pareto order sampling.
 
-A source's target is first met with certain whole copies of all its documents.
-What is left is a sample of fixed size: documents are ranked by their random
-odds divided by their inclusion odds, and the lowest ranks are taken until
-their words fill the rest of the target.
+A source's target is shared among its documents by their preference, which gives
+the number of copies expected of each.  Its whole part is certain.  The fraction is
+the probability of one more copy, drawn as a sample of fixed size: documents are
+ranked by their random odds divided by their inclusion odds, and the lowest ranks
+are taken until their words fill the rest of the target.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from forumlens.llm.tables import stored
 #: Rank intervals per source; only the interval in which a sample ends is sorted.
 RANK_CELLS = 4096
 
+#: Steps per doubling to which preferences are rounded, so that a source has few distinct ones.
+PREFERENCE_STEPS = 8
+
 
 def source_key(source: str = "source") -> F.Column:
     """A join key that keeps a NULL source apart from every named one."""
@@ -29,39 +33,41 @@ def cyclic_weights(sources: DataFrame, cycle: list[float]) -> DataFrame:
     return sources.select("source", pick.alias("weight"))
 
 
+def with_level(rows: DataFrame, group: list[str], amount: F.Column) -> DataFrame:
+    """Add ``level``: what one unit of ``weight`` gets when ``amount`` is shared within each group.
+
+    No row gets more than its ``cap``; the excess goes to the others by weight.  Rows are
+    capped in the order of cap / weight, so one pass over the sorted rows finds the level at
+    which no other is above its cap.  It is NULL where all rows are capped.
+    """
+    fill = F.col("cap") / F.nullif("weight", F.lit(0))
+    order = Window.partitionBy(*group).orderBy(fill, "weight")
+    open_weight = F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing))
+    capped_before = F.coalesce(F.sum("cap").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    shares = rows.withColumn("open_level", (amount - capped_before) / F.nullif(open_weight, F.lit(0)))
+    return shares.withColumn("level", F.max(F.when(fill > F.col("open_level"), F.col("open_level"))).over(Window.partitionBy(*group))).drop("open_level")
+
+
 def capped_targets(sources: DataFrame, growth: float, max_copies: int) -> DataFrame:
     """Share ``growth`` times all words among sources by weight.
 
     ``sources`` has ``source, source_size, weight``, one row per source.  No target
     exceeds ``max_copies`` times its source's size; the excess goes to the other
-    sources by weight.  Sources are capped in the order of cap / weight, so one
-    pass over the sorted sources finds the share at which no other is above its cap.
+    sources by weight.
     """
-    everything = Window.partitionBy()
-    order = everything.orderBy("fill", "key")
-    capped = F.col("fill") * F.col("open_weight") <= F.col("open_words")
-    return (
-        sources.withColumn("key", source_key())
-        .withColumn("cap", F.col("source_size") * float(max_copies))
-        .withColumn("fill", F.col("cap") / F.col("weight"))
-        .withColumn("open_weight", F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing)))
-        .withColumn(
-            "open_words",
-            F.sum("source_size").over(everything) * growth
-            - F.coalesce(F.sum("cap").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)),
-        )
-        .withColumn("share", F.max(F.when(~capped, F.col("open_words") / F.col("open_weight"))).over(everything))
-        .select("key", "source_size", F.when(capped, F.col("cap")).otherwise(F.col("share") * F.col("weight")).alias("target"))
-    )
+    capped = sources.withColumn("cap", F.col("source_size") * float(max_copies))
+    shared = with_level(capped, [], F.sum("source_size").over(Window.partitionBy()) * growth)
+    return shared.select(source_key().alias("key"), "source_size", F.least("cap", F.col("level") * F.col("weight")).alias("target"))
 
 
 def mix_sources(documents: DataFrame, weights: DataFrame, growth: float = 1.5, max_copies: int = 2, seed: int = 7) -> DataFrame:
     """How often each document enters a mix whose sources meet their target sizes.
 
     ``documents`` needs ``doc_id, source, size`` (size in words) and may have
-    ``preference``, a positive factor on a document's inclusion odds (NULL or
-    absent: 1).  ``weights`` has ``source, weight``, one row per source; weights are
-    positive.  Returns ``doc_id, size, source_size, target, copies``.
+    ``preference``: a document with twice the preference is expected twice as often, up
+    to ``max_copies``.  Preferences are positive and rounded to an eighth of a doubling;
+    NULL or absent counts as 1.  ``weights`` has ``source, weight``, one row per source;
+    weights are positive.  Returns ``doc_id, size, source_size, target, expected, copies``.
 
     Repeated rows are each placed alone; documents of size 0 or NULL count as empty
     and never move a target; a NULL source is a source of its own; an empty table
@@ -69,37 +75,52 @@ def mix_sources(documents: DataFrame, weights: DataFrame, growth: float = 1.5, m
     reruns agree.
     """
     preference = F.coalesce(F.col("preference"), F.lit(1.0)) if "preference" in documents.columns else F.lit(1.0)
-    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / float(1 << 53)
-    odds = uniform / (1 - uniform) / preference
-    ranked = stored(
-        documents.select("doc_id", source_key().alias("key"), "source", F.coalesce("size", F.lit(0)).cast("long").alias("size"), odds.alias("rank")),
-        "mix-ranks",
-    ).withColumn("cell", F.floor(F.col("rank") / (1 + F.col("rank")) * RANK_CELLS))
-
-    cells = ranked.groupBy("key", "source", "cell").agg(F.sum("size").alias("cell_size"))
-    sizes = cells.groupBy("key", "source").agg(F.sum("cell_size").alias("source_size"))
+    sized = stored(
+        documents.select(
+            "doc_id",
+            source_key().alias("key"),
+            "source",
+            F.coalesce("size", F.lit(0)).cast("long").alias("size"),
+            F.round(F.log2(preference) * PREFERENCE_STEPS).cast("int").alias("step"),
+        ),
+        "mix-sizes",
+    )
+    classes = sized.groupBy("key", "source", "step").agg(F.sum("size").alias("class_size"))
+    sizes = classes.groupBy("key", "source").agg(F.sum("class_size").alias("source_size"))
     targets = capped_targets(
         sizes.join(weights.select(source_key().alias("key"), "weight"), "key").select("source", "source_size", "weight"), growth, max_copies
     )
-    plan = targets.withColumn("whole", F.coalesce(F.floor(F.col("target") / F.nullif("source_size", F.lit(0))), F.lit(0))).withColumn(
-        "rest", F.col("target") - F.col("whole") * F.col("source_size")
-    )
+    liking = F.pow(F.lit(2.0), F.col("step") / PREFERENCE_STEPS)
+    shares = classes.join(targets, "key").withColumn("cap", F.col("class_size") * float(max_copies)).withColumn("weight", F.col("class_size") * liking)
+    expected = F.when(F.col("source_size") > 0, F.least(F.lit(float(max_copies)), F.col("level") * liking)).otherwise(0.0)
+    expected = with_level(shares, ["key"], F.col("target")).withColumn("expected", expected).withColumn("whole", F.floor("expected"))
+    expected = stored(expected.select("key", "step", "class_size", "source_size", "target", "expected", "whole"), "mix-expected")
+
+    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12) + 0.5) / float(1 << 52)
+    chance = F.col("expected") - F.col("whole")
+    # NULL where no further copy can be drawn
+    rank = F.when(chance > 0, uniform / (1 - uniform) / (chance / (1 - chance)))
+    ranked = sized.join(F.broadcast(expected), ["key", "step"]).withColumn("rank", rank)
+    ranked = ranked.withColumn("cell", F.floor(F.col("rank") / (1 + F.col("rank")) * RANK_CELLS))
+
+    cells = ranked.where("rank IS NOT NULL").groupBy("key", "cell").agg(F.sum("size").alias("cell_size"))
+    rests = expected.groupBy("key").agg((F.first("target") - F.sum(F.col("whole") * F.col("class_size"))).alias("rest"))
     before = F.sum("cell_size").over(Window.partitionBy("key").orderBy("cell")) - F.col("cell_size")
     last = (
         cells.select("key", "cell", before.alias("before"))
-        .join(plan.select("key", "rest"), "key")
+        .join(rests, "key")
         .where(F.col("before") < F.col("rest"))
         .groupBy("key")
-        .agg(F.max(F.struct("cell", "before")).alias("last"))
+        .agg(F.max(F.struct("cell", "before", "rest")).alias("last"))
     )
-    plan = stored(plan.join(last, "key", "left").select("key", "source_size", "target", "whole", "rest", "last.*"), "mix-plan")
+    last = stored(last.select("key", F.col("last.cell").alias("last_cell"), "last.before", "last.rest"), "mix-last-cells")
 
-    placed = ranked.withColumnRenamed("cell", "own_cell").join(plan, "key")
+    placed = ranked.join(F.broadcast(last), "key", "left")
     in_order = Window.partitionBy("key").orderBy("rank", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     # a document enters if its middle word lies within the rest of the target
     middle = F.col("before") + F.sum("size").over(in_order) - F.col("size") / 2
-    edge = placed.where(F.col("own_cell") == F.col("cell")).withColumn("drawn", (middle < F.col("rest")).cast("int"))
-    sure = placed.where(~F.col("own_cell").eqNullSafe(F.col("cell"))).withColumn(
-        "drawn", F.coalesce((F.col("own_cell") < F.col("cell")).cast("int"), F.lit(0))
+    edge = placed.where(F.col("cell") == F.col("last_cell")).withColumn("drawn", (middle < F.col("rest")).cast("int"))
+    sure = placed.where(~F.col("cell").eqNullSafe(F.col("last_cell")) | F.col("cell").isNull()).withColumn(
+        "drawn", F.coalesce((F.col("cell") < F.col("last_cell")).cast("int"), F.lit(0))
     )
-    return sure.unionByName(edge).select("doc_id", "size", "source_size", "target", (F.col("whole") + F.col("drawn")).cast("int").alias("copies"))
+    return sure.unionByName(edge).select("doc_id", "size", "source_size", "target", "expected", (F.col("whole") + F.col("drawn")).cast("int").alias("copies"))

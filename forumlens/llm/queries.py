@@ -76,11 +76,16 @@ def with_word_counts(documents: DataFrame) -> DataFrame:
     return documents.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
 
 
+def with_length_preference(sized: DataFrame) -> DataFrame:
+    """Add ``preference``: the binary digits of ``size``, so that long texts, which teach more context, come more often."""
+    return sized.withColumn("preference", F.length(F.bin("size")).cast("double"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mix all documents to one and a half times their words, with sources weighted 5, 2, 1 in turn."""
+    """Mix all documents to one and a half times their words, with sources weighted 5, 2, 1 in turn and long texts preferred."""
     documents = tables.documents(spark, data_dir)
     weights = mixing.cyclic_weights(documents.select("source").distinct(), SOURCE_WEIGHTS)
-    mixed = mixing.mix_sources(with_word_counts(documents), weights)
+    mixed = mixing.mix_sources(with_length_preference(with_word_counts(documents)), weights)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 

@@ -166,6 +166,24 @@ def test_mix_meets_targets_and_agrees_on_reruns(spark):
         assert abs(sum(r.size * r.copies for r in part) - part[0].target) <= 7
 
 
+def test_mix_draws_documents_as_often_as_their_preference_asks(spark):
+    liked = {0: 0.5, 1: 1.0, 2: 2.0, 3: 64.0, 4: None}
+    rows = [(i, "a", 10, liked[i % 5]) for i in range(10_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long, preference double")
+    weights = spark.createDataFrame([("a", 1.0)], "source string, weight double")
+    found = mixing.mix_sources(docs, weights, growth=1.1).collect()
+    # the fourth class is capped at two copies; the others share 3.5 copies per five documents as 0.5 : 1 : 2 : 1
+    intended = {0: 3.5 / 9, 1: 7 / 9, 2: 14 / 9, 3: 2.0, 4: 7 / 9}
+    for part, share in intended.items():
+        copies = [r.copies for r in found if r.doc_id % 5 == part]
+        assert all(r.expected == pytest.approx(share) for r in found if r.doc_id % 5 == part)
+        assert abs(sum(copies) / len(copies) - share) < 0.04 and set(copies) <= {int(share), int(share) + 1}
+    assert abs(sum(r.size * r.copies for r in found) - 110_000) <= 5
+
+    empty = docs.withColumn("size", F.when(F.col("doc_id") % 2 == 0, 0)).withColumn("source", F.when(F.col("doc_id") > 9, "b"))
+    assert {(r.size, r.target, r.copies) for r in mixing.mix_sources(empty, empty.select("source", F.lit(1.0).alias("weight")).distinct()).collect()} == {(0, 0.0, 0)}
+
+
 def test_boilerplate_lines_by_distinct_sites(spark):
     common, rare = "a line that many sites carry", "a line that one site repeats"
     docs = [(i, f"{common}  \nown text number {i} here\n\n{rare if i % 12 == 0 else 'short'}", f"site{i % 12}", "x") for i in range(48)]
