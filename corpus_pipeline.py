@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlens.llm import exact_dedup, jaccard_join, mixing, packing, quality, tables
-from forumlens.llm.queries import GOOD_SCORE, SOURCE_WEIGHTS, with_word_counts
+from forumlens.llm.queries import GOOD_SCORE, SOURCE_WEIGHTS, with_length_preference, with_word_counts
 
 
 def with_row_ids(docs: DataFrame) -> DataFrame:
@@ -58,14 +58,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share of words.
+    """Repeat or leave out documents until each source has its share of words; long ones come more often.
 
     Rows with a NULL or repeated ``doc_id`` are drawn each on its own.  No two rows may
     agree in both ``doc_id`` and text, which holds once exact copies are dropped.
     """
     rows = with_row_ids(docs)
     weights = mixing.cyclic_weights(docs.select("source").distinct(), SOURCE_WEIGHTS)
-    sized = with_word_counts(rows).withColumn("doc_id", F.col("_row_id"))
+    sized = with_length_preference(with_word_counts(rows)).withColumn("doc_id", F.col("_row_id"))
     copies = mixing.mix_sources(sized, weights).where("copies > 0").select(F.col("doc_id").alias("_row_id"), F.col("copies").alias("_copies"))
     return rows.join(copies, "_row_id").withColumn("_copies", F.explode(F.array_repeat("_copies", F.col("_copies")))).select(docs.columns)
 
