@@ -73,6 +73,13 @@ def rates_by_state_and_day(facts: DataFrame) -> DataFrame:
     return rates_by(keep_known_state(facts).withColumnRenamed("day", "date"), ["state", "date"], with_count=True)
 
 
+def rates_by_hour_of_week(facts_with_time: DataFrame) -> DataFrame:
+    """Rates per UTC hour of the week, from 0 (Monday 00:00 to 00:59) to 167; needs ``created_utc``."""
+    # the epoch began on a Thursday, 72 hours after Monday 00:00
+    hour = F.pmod(F.floor(F.col("created_utc") / 3600) + 72, F.lit(168)).cast("int")
+    return rates_by(facts_with_time.withColumn("hour_of_week", hour), "hour_of_week")
+
+
 def top_k(rates: DataFrame, by: str, k: int = 10, tie: str = "title") -> DataFrame:
     """The ``k`` rows with the highest ``by``, ties broken by ``tie`` ascending (a TakeOrderedAndProject)."""
     return rates.orderBy(F.col(by).desc(), F.col(tie).asc()).limit(k)

@@ -177,8 +177,8 @@ def weight_scored_facts(
     passed in, so that a stream makes them once rather than per micro-batch.
     """
     base = ["id", "retrieved_on", "link_id", "body", "author_flair_text", "created_utc", "score"]
-    from_comments = [c for c in extra if c in comments.columns and c not in base]
-    kept = kept_comments(comments).select(*base, *from_comments)
+    from_comments = [c for c in extra if c in comments.columns]
+    kept = kept_comments(comments).select(*base, *[c for c in from_comments if c not in base])
     rows = with_grams(comment_side(kept, names, tz))
     group = ["id", "retrieved_on", "story_id", "state", "day", "comment_score", *from_comments]
     m = copy_folded_margins(rows, weights, group, broadcast=broadcast_weights)
