@@ -20,26 +20,20 @@ def corrected_rates(facts: DataFrame, labelled: DataFrame) -> DataFrame:
     score tells which share of its comments belongs to the class.  The share is NULL where the
     labels don't show a higher score for the class.
     """
-    scores = {cls: f"p_{model.SUFFIX[cls]}" for cls in model.CLASSES}
-    means = [F.avg(F.when(F.col(cls) == target, F.col(p))).alias(f"{p}_{target}") for cls, p in scores.items() for target in (0, 1)]
-    per_state = keep_known_state(facts).groupBy("state").agg(
-        F.count("*").alias("rows"), *[F.avg(c).alias(c) for cls, p in scores.items() for c in (p, model.SUFFIX[cls])]
-    )
-    by_class = F.array(
-        *[
-            F.struct(
-                F.lit(cls).alias("class"),
-                "rows",
-                F.col(model.SUFFIX[cls]).alias("flagged_share"),
-                F.col(p).alias("mean_p"),
-                F.col(f"{p}_1").alias("p_one"),
-                F.col(f"{p}_0").alias("p_zero"),
-            )
-            for cls, p in scores.items()
-        ]
-    )
-    # the means are a single row
-    rates = per_state.crossJoin(F.broadcast(labelled.agg(*means))).select("state", F.inline(by_class))
+    scores = {cls: (f"p_{model.SUFFIX[cls]}", model.SUFFIX[cls]) for cls in model.CLASSES}
+
+    def per_class(row) -> F.Column:
+        return F.inline(F.array(*[F.struct(F.lit(cls).alias("class"), *row(cls, p, flag)) for cls, (p, flag) in scores.items()]))
+
+    def mean_for(cls: str, p: str, target: int) -> F.Column:
+        return F.avg(F.when(F.col(cls) == target, F.col(p)))
+
+    means = labelled.agg(*[mean_for(cls, p, target).alias(f"{p}_{target}") for cls, (p, _) in scores.items() for target in (0, 1)])
+    means = means.select(per_class(lambda cls, p, flag: (F.col(f"{p}_1").alias("p_one"), F.col(f"{p}_0").alias("p_zero"))))
+    states = keep_known_state(facts).groupBy("state").agg(F.count("*").alias("rows"), *[F.avg(c).alias(c) for both in scores.values() for c in both])
+    states = states.select("state", "rows", per_class(lambda cls, p, flag: (F.col(flag).alias("flagged_share"), F.col(p).alias("mean_p"))))
+    # the means are one row per class
+    rates = states.join(F.broadcast(means), "class").select("state", "class", "rows", "flagged_share", "mean_p", "p_one", "p_zero")
     share = (F.col("mean_p") - F.col("p_zero")) / (F.col("p_one") - F.col("p_zero"))
     return rates.withColumn("true_share", F.when(F.col("p_one") > F.col("p_zero"), F.greatest(F.lit(0.0), F.least(F.lit(1.0), share))))
 
