@@ -4,7 +4,7 @@ Every position of every text is ranked by the bytes that follow it, at growing
 prefix lengths.  A rank is a 64-bit hash of the ranks of both halves, and Spark
 groups the equal ones.  A position whose rank is unique at one length is unique at
 every greater one and drops out.  The shorter prefixes are ranked only at the
-positions that each longer one elects by its content: one in about twenty.
+positions that each longer one elects by its content: one in about twelve.
 
 Neighbouring positions that elect the same short prefix form a run.  Runs with the
 same bytes are compared as a whole: every document but the first loses them.  Single
@@ -23,8 +23,11 @@ from pyspark.sql import functions as F
 
 from forumlens.llm.tables import ScratchTables, stored
 
-#: Prefix length of the first round.
-FIRST = 20
+#: Prefix length of the first round.  Shorter ones leave more single positions to rank, longer ones more runs.
+FIRST = 28
+
+#: Rows gathered from several texts before they leave a Python worker as one batch.
+BATCH_ROWS = 1 << 18
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -78,6 +81,23 @@ def runs_of(short: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(short))
 
 
+def in_large_batches(parts: Iterator[list[np.ndarray]], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """The columns found in each text, gathered over texts, as a batch costs as much as hundreds of rows."""
+
+    def batch() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*held, strict=True)], names=names)
+
+    held, rows = [], 0
+    for part in parts:
+        held.append(part)
+        rows += len(part[0])
+        if rows >= BATCH_ROWS:
+            yield batch()
+            held, rows = [], 0
+    if held:
+        yield batch()
+
+
 def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     """Remove each byte covered by a ``length``-byte string that also starts in a document with a smaller ``doc_id``.
 
@@ -110,22 +130,28 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
         content = _mixed(_mixed(full[starts] * _MIX + full[starts + sizes - 1]) + sizes.astype(np.uint64))
         return full, starts, sizes, chosen[starts], content
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def texts_with_ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, str | None, np.ndarray]]:
         for batch in batches:
-            for doc_id, text, repeated_ranks in zip(*batch.columns, strict=True):
-                _, starts, sizes, ranks, content = runs(text.as_py())
-                at = np.isin(ranks, repeated_ranks.values.to_numpy().view(np.uint64))
-                columns = [np.full(at.sum(), doc_id.as_py()), starts[at].astype(np.int32), sizes[at].astype(np.int32)]
-                columns += [ranks[at].view(np.int64), content[at].view(np.int64)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "start", "size", "rank", "content"])
+            for doc_id, text, ranks in zip(*batch.columns, strict=True):
+                yield doc_id.as_py(), text.as_py(), ranks.values.to_numpy().view(np.uint64)
+
+    def described(doc_id: int, text: str | None, repeated_ranks: np.ndarray) -> list[np.ndarray]:
+        _, starts, sizes, ranks, content = runs(text)
+        at = np.flatnonzero(np.isin(ranks, repeated_ranks))
+        columns = [np.full(len(at), doc_id), starts[at].astype(np.int32), sizes[at].astype(np.int32)]
+        return columns + [ranks[at].view(np.int64), content[at].view(np.int64)]
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (described(*row) for row in texts_with_ranks(batches))
+        return in_large_batches(parts, ["doc_id", "start", "size", "rank", "content"])
+
+    def expanded(doc_id: int, text: str | None, unsure: np.ndarray) -> list[np.ndarray]:
+        full, _, sizes, _, content = runs(text)
+        at = np.flatnonzero(np.repeat(np.isin(content, unsure), sizes))
+        return [np.full(len(at), doc_id), at.astype(np.int32), full[at].view(np.int64)]
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc_id, text, unsure in zip(*batch.columns, strict=True):
-                full, _, sizes, _, content = runs(text.as_py())
-                at = np.flatnonzero(np.repeat(np.isin(content, unsure.values.to_numpy().view(np.uint64)), sizes))
-                columns = [np.full(len(at), doc_id.as_py()), at.astype(np.int32), full[at].view(np.int64)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "start", "rank"])
+        return in_large_batches((expanded(*row) for row in texts_with_ranks(batches)), ["doc_id", "start", "rank"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,8 +176,9 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
         return found.where("first_id < last_id").drop("last_id")
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    short = texts.mapInArrow(elect, "doc_id long, ranks array<long>").select("doc_id", F.explode("ranks").alias("rank"))
     with ScratchTables() as scratch:
+        by_text = scratch.stored(texts.mapInArrow(elect, "doc_id long, ranks array<long>"), "passages-short")
+        short = by_text.select("doc_id", F.explode("ranks").alias("rank"))
         repeated = scratch.stored(shared(short, "rank").select("rank"), "passages-ranks")
         by_text = short.join(repeated.hint("shuffle_hash"), "rank").groupBy("doc_id").agg(F.collect_list("rank").alias("ranks"))
         by_text = scratch.stored(by_text, "passages-open")
