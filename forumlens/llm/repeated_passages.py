@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from forumlens.llm.tables import ScratchTables, stored
 
 #: Prefix length of the first round.  Shorter ones leave more single positions to rank, longer ones more runs.
-FIRST = 28
+FIRST = 25
 
 #: Rows gathered from several texts before they leave a Python worker as one batch.
 BATCH_ROWS = 1 << 18
@@ -37,9 +37,6 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-_BYTE_RANKS = _mixed(_mixed(np.arange(1, 257, dtype=np.uint64)))
-
-
 def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Rank of two neighbouring or overlapping prefixes as one."""
     rank = left * _MIX
@@ -50,7 +47,10 @@ def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def prefix_ranks(raw: bytes, lengths: list[int]) -> list[np.ndarray]:
     """For each ascending length, the rank of the prefix at every position that has so many bytes."""
-    rank, known, found = _BYTE_RANKS[np.frombuffer(raw, dtype=np.uint8)], 1, []
+    # eight neighbouring bytes are read as one number, so three doublings cost nothing
+    known, found = 8 if lengths[0] >= 8 else 1, []
+    count = max(0, len(raw) - known + 1)
+    rank = _mixed(np.ndarray(count, dtype=f"<u{known}", buffer=raw, strides=(1,)).astype(np.uint64) + np.uint64(1))
     for length in lengths:
         while known < length:
             # two overlapping prefixes cover any length up to twice the known one
@@ -177,11 +177,12 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     with ScratchTables() as scratch:
-        by_text = scratch.stored(texts.mapInArrow(elect, "doc_id long, ranks array<long>"), "passages-short")
-        short = by_text.select("doc_id", F.explode("ranks").alias("rank"))
-        repeated = scratch.stored(shared(short, "rank").select("rank"), "passages-ranks")
-        by_text = short.join(repeated.hint("shuffle_hash"), "rank").groupBy("doc_id").agg(F.collect_list("rank").alias("ranks"))
-        by_text = scratch.stored(by_text, "passages-open")
+        with ScratchTables() as early:
+            short = early.stored(texts.mapInArrow(elect, "doc_id long, ranks array<long>"), "passages-short")
+            short = short.select("doc_id", F.explode("ranks").alias("rank"))
+            repeated = early.stored(shared(short, "rank").select("rank"), "passages-ranks")
+            by_text = short.join(repeated.hint("shuffle_hash"), "rank").groupBy("doc_id").agg(F.collect_list("rank").alias("ranks"))
+            by_text = scratch.stored(by_text, "passages-open")
         found = texts.join(by_text, "doc_id").mapInArrow(describe, "doc_id long, start int, size int, rank long, content long")
         found = scratch.stored(found, "passages-runs")
         contents = scratch.stored(found.groupBy("rank", "content").agg(F.min("doc_id").alias("first_id")), "passages-contents")
