@@ -30,11 +30,19 @@ from forumlens.operators.model import pipeline_scorer
 from forumlens.sources.upsert import read_keyed_table, upsert_latest
 
 
-def comment_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Comment Parquet files under ``folder`` (any depth) as a stream with the comments schema."""
+# Bytes of files that a micro-batch takes at most; a larger file is a batch of its own.
+BATCH_BYTES = 4 << 30
+
+
+def comment_stream(spark: SparkSession, folder: str, max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
+    """Comment Parquet files under ``folder`` (any depth) as a stream with the comments schema.
+
+    Batches are bounded by bytes, not by files: every batch reads the stories, so many
+    small ones would cost far more than their comments and leave most of the cluster idle.
+    """
     return (
         spark.readStream.schema(schemas.COMMENTS)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxBytesPerTrigger", max_bytes_per_trigger)
         .option("recursiveFileLookup", "true")
         .parquet(folder)
     )

@@ -47,3 +47,18 @@ def test_running_rates_are_readable_after_every_batch_and_replay_safe(spark, wor
     # a batch that is written again, as after a failure, changes nothing
     spark.read.parquet(table).where("epoch = 1").coalesce(1).write.mode("append").parquet(table)
     assert {r.key: (r.Positive, r.Negative) for r in jobs.running_rates(spark, table, "key").collect()} == after
+
+
+def test_a_batch_takes_all_waiting_files_up_to_its_bytes(spark, workdir):
+    src = os.path.join(workdir, "src")
+    for i in range(3):
+        _rows(spark, [(f"c{i}", "x", 0, 1)]).coalesce(1).write.parquet(os.path.join(src, f"c{i}"))
+
+    def batches(name, **limit):
+        q = jobs.start_comment_ingest(jobs.comment_stream(spark, src, **limit), os.path.join(workdir, name), os.path.join(workdir, f"{name}-cp"))
+        q.awaitTermination()
+        assert {r.id for r in jobs.read_keyed_table(spark, os.path.join(workdir, name)).collect()} == {"c0", "c1", "c2"}
+        return [p.numInputRows for p in q.recentProgress if p.numInputRows]
+
+    assert batches("together") == [3]
+    assert batches("apart", max_bytes_per_trigger=1) == [1, 1, 1]
