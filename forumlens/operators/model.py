@@ -56,7 +56,12 @@ def _check_two_classes(df: DataFrame, label_col: str) -> None:
 
 
 def train_classifier(df: DataFrame, label_col: str, reg: float = REG_PARAM, max_iter: int = MAX_ITER, features_col: str = "features") -> LogisticRegressionModel:
-    """Binary L2 logistic regression with intercept and standardized features."""
+    """Binary L2 logistic regression with intercept and standardized features.
+
+    In every step of the optimizer each partition sends a vector as wide as the features.
+    One partition per core keeps that traffic the same however many rows there are.
+    """
+    df = df.coalesce(df.sparkSession.sparkContext.defaultParallelism)
     _check_two_classes(df, label_col)
     lr = LogisticRegression(
         featuresCol=features_col,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forumlens.functions.text import split_words, with_grams
 from forumlens.operators import dedup, filters, model, split
-from forumlens.session import cut_lineage, scratch_path
+from forumlens.session import scratch_path
 from forumlens.sources import tables
 
 #: Width of the hashed term vectors, which bounds every model whatever the number of distinct terms.
@@ -46,7 +46,11 @@ def sarcasm_probabilities(comments: DataFrame, model_dir: str, folds: int = mode
     latest = filters.drop_quotes(dedup.latest_copy(comments.select("id", "retrieved_on", "body")))
     hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features")
     rows = split.assign_folds(with_unmarked_terms(latest), "text", folds)
-    rows = cut_lineage(hashing.transform(rows).select("id", F.col("marked").cast("int").alias("marked"), "fold", "features"))
+    rows = hashing.transform(rows).select("id", F.col("marked").cast("int").alias("marked"), "fold", "features")
+    # as a Parquet table the term vectors take a fraction of their size in memory
+    path = scratch_path(rows.sparkSession, "sarcasm-terms")
+    rows.write.parquet(path)
+    rows = rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     counts = {r["fold"]: (r["n"], r["k"]) for r in rows.groupBy("fold").agg(F.count("*").alias("n"), F.sum("marked").alias("k")).collect()}
     total, marked = (sum(c[i] for c in counts.values()) for i in (0, 1))
@@ -60,9 +64,11 @@ def sarcasm_probabilities(comments: DataFrame, model_dir: str, folds: int = mode
             return own.withColumn("p_sarcasm", F.lit(float(marked > k)))
         return model.class_probability(model.train_classifier(others, "marked", REG_PARAM), own, "p_sarcasm")
 
-    with ThreadPoolExecutor(max_workers=folds) as pool:
+    # each training keeps a copy of its rows in memory or on disk, so no more than two run at once
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        whole = pool.submit(model.train_classifier, rows, "marked", REG_PARAM)
         parts = list(pool.map(scored, sorted(counts)))
-    model.save_pipeline(PipelineModel([hashing, model.train_classifier(rows, "marked", REG_PARAM)]), model_dir)
+    model.save_pipeline(PipelineModel([hashing, whole.result()]), model_dir)
 
     found = parts[0]
     for part in parts[1:]:

@@ -95,3 +95,21 @@ def test_pipeline_scoring_stays_in_the_jvm(spark):
         assert {"p_pos", "p_neg"} <= set(scored.columns) and "features" not in scored.columns
     finally:
         data.unpersist()
+
+
+def test_training_sends_one_vector_per_core_whatever_the_number_of_partitions(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(400).selectExpr("double(id % 2) AS y", "array(IF(id % 2 = 0, 'a', 'b')) AS grams").repartition(4 * cores)
+    data = model.persist(model.vectorizer(["a", "b"]).transform(rows))
+    data.count()
+    spark.sparkContext.setJobGroup("one-vector-per-core", "training")
+    try:
+        model.train_classifier(data, "y")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        data.unpersist()
+    status = spark.sparkContext.statusTracker()
+    stages = [status.getStageInfo(s) for j in status.getJobIdsForGroup("one-vector-per-core") for s in status.getJobInfo(j).stageIds]
+    # stages that were skipped read what earlier ones had stored
+    tasks = [s.numTasks for s in stages if s and s.numCompletedTasks]
+    assert tasks and max(tasks) <= cores
