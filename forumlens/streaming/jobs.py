@@ -33,6 +33,9 @@ from forumlens.sources.upsert import read_keyed_table, upsert_latest
 # Bytes of files that a micro-batch takes at most; a larger file is a batch of its own.
 BATCH_BYTES = 4 << 30
 
+# Tasks per core that share the scoring of a micro-batch, so that uneven ones even out.
+TASKS_PER_CORE = 4
+
 
 def comment_stream(spark: SparkSession, folder: str, max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     """Comment Parquet files under ``folder`` (any depth) as a stream with the comments schema.
@@ -48,6 +51,15 @@ def comment_stream(spark: SparkSession, folder: str, max_bytes_per_trigger: int
     )
 
 
+def _dealt_out(comments: DataFrame) -> DataFrame:
+    """The same rows in equal shares for all cores.
+
+    A file is read by one task for each of its row groups, often fewer than there are cores,
+    and taking texts apart costs far more than moving them.
+    """
+    return comments.repartition(TASKS_PER_CORE * comments.sparkSession.sparkContext.defaultParallelism)
+
+
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     w = writer.option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
@@ -78,7 +90,7 @@ def start_running_rates(
     """
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        flagged = score_batch(batch)
+        flagged = score_batch(_dealt_out(batch))
         totals = flagged.groupBy(key).agg(F.count(F.lit(1)).alias("n"), *[F.sum(F.col(c).cast("long")).alias(c) for c in ("pos", "neg")])
         before = read_keyed_table(batch.sparkSession, table_path, key, "epoch", below=epoch_id)
         if before is not None:
@@ -124,6 +136,6 @@ def start_stream_scoring(
     neg_threshold: float = facts.NEGATIVE_THRESHOLD,
 ) -> StreamingQuery:
     """Score arriving comments with a loaded pipeline, join their stories, append flagged facts to a Parquet sink."""
-    scored = facts.model_scored_facts(stream, submissions, names, pipeline_scorer(pipeline), hot=(), pos_threshold=pos_threshold, neg_threshold=neg_threshold)
+    scored = facts.model_scored_facts(_dealt_out(stream), submissions, names, pipeline_scorer(pipeline), hot=(), pos_threshold=pos_threshold, neg_threshold=neg_threshold)
     w = scored.select(*facts.SCORED_COLUMNS).writeStream.format("parquet").option("path", out_path).outputMode("append")
     return _start(w, checkpoint, available_now)

@@ -99,6 +99,14 @@ def test_a_dominant_term_is_joined_alike_with_and_without_broadcast(spark):
     assert {r.w for r in found[0] if r["__term"] == "the"} == {0.5}
 
 
+def test_terms_of_texts_stay_in_place_for_a_vocabulary_of_half_a_million(spark):
+    table = spark.range(500_000).selectExpr("concat('w', id) AS term", "id AS doc_count", "double(id % 2) AS w")
+    exploded = spark.createDataFrame([(1, "w7"), (1, "w499998"), (2, "unknown"), (3, None)], "id int, __term string")
+    joined = joins.join_terms(exploded, table, ["w"])
+    assert "Exchange hashpartitioning" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert sorted((tuple(r) for r in joined.collect()), key=str) == [(1, "w499998", 0.0), (1, "w7", 1.0), (2, "unknown", None), (3, None, None)]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_hot_keys_are_found_by_the_join_itself(spark, how):
     left = spark.createDataFrame([(i, "hot" if i % 3 else None if i % 2 else f"k{i}") for i in range(300)], "id int, k string")

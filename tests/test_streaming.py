@@ -62,3 +62,18 @@ def test_a_batch_takes_all_waiting_files_up_to_its_bytes(spark, workdir):
 
     assert batches("together") == [3]
     assert batches("apart", max_bytes_per_trigger=1) == [1, 1, 1]
+
+
+def test_one_file_is_scored_by_all_cores(spark, workdir):
+    src, table, cp = (os.path.join(workdir, d) for d in ("src", "rates", "cp"))
+    rows = _rows(spark, [(f"c{i}", "x", 0, 1) for i in range(400)])
+    rows.coalesce(1).write.parquet(src)
+    tasks = []
+
+    def score(batch):
+        tasks.extend(r["count"] for r in batch.groupBy(F.spark_partition_id()).count().collect())
+        return batch.select(F.col("body").alias("key"), F.lit(1).alias("pos"), F.lit(0).alias("neg"))
+
+    jobs.start_running_rates(jobs.comment_stream(spark, src), table, cp, "key", score).awaitTermination()
+    assert len(tasks) >= spark.sparkContext.defaultParallelism and sum(tasks) == 400
+    assert [tuple(r) for r in jobs.running_rates(spark, table, "key").collect()] == [("x", 1.0, 0.0)]
