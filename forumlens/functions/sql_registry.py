@@ -24,8 +24,8 @@ def sql_str(s: str) -> str:
 
 def _marked_sql(arg: str) -> str:
     t = f"regexp_replace(lower(coalesce({arg}, '')), {sql_str(text.URL_PATTERN)}, '')"
-    t = f"translate({t}, {sql_str(chr(10) + chr(9))}, '  ')"
-    t = f"regexp_replace({t}, {sql_str(text._LEADING)}, '')"
+    t = f"concat(' ', translate({t}, {sql_str(chr(10) + chr(9))}, '  '))"
+    t = f"regexp_replace({t}, {sql_str(text._LEADING)}, ' ')"
     t = f"regexp_replace({t}, {sql_str(text._TRAILING_END)}, {sql_str(chr(10))})"
     return f"regexp_replace({t}, {sql_str(text._TRAILING)}, '')"
 

@@ -1,3 +1,4 @@
+import random
 import time
 
 import pytest
@@ -76,3 +77,30 @@ def test_long_runs_of_punctuation_take_one_pass(spark):
     found = [r[0] for r in spark.createDataFrame([(r,) for r in runs], "t string").coalesce(1).select(text.trim_punctuation("t")).collect()]
     assert time.monotonic() - started < 20
     assert found == [[runs[0]], ["a"], [("a." * 10_000)[:-1]], [("a." * 10_000)[:-1]], ["x"]]
+
+
+def test_only_texts_that_can_hold_a_url_are_searched_for_one(spark):
+    texts = ["plain words.", "WWW.x.org a", "WwW12.x b", "a HTTPS://x c", "x.com/ d", "x.com e", None]
+    found = spark.createDataFrame([(t,) for t in texts], "body string").coalesce(1).select(text.strip_urls("body").alias("u"))
+    assert [r["u"] for r in found.collect()] == ["plain words.", " a", " b", "a  c", " d", "x.com e", None]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("CASE WHEN") < plan.index("https?://")
+
+
+def _clauses_by_token(body):
+    clauses = [[]]
+    for token in body.lower().replace("\n", " ").replace("\t", " ").split(" "):
+        core = token.strip(text.PUNCTUATION)
+        if core:
+            clauses[-1].append(core)
+            if set(token[len(token.rstrip(text.PUNCTUATION)) :]) & set(text.CLAUSE_END):
+                clauses.append([])
+    return [c for c in clauses if c]
+
+
+def test_clauses_equal_those_found_token_by_token(spark):
+    # made-up strings of letters, blanks and punctuation; without a slash or "www" they hold no URL
+    rng = random.Random(7)
+    bodies = ["".join(rng.choices("abÉ%.,!-_()[]'\"  \n\t\r", k=rng.randrange(40))) for _ in range(3000)]
+    found = spark.createDataFrame(list(enumerate(bodies)), "i int, body string").select("i", text.split_clauses("body").alias("c")).collect()
+    assert {r["i"]: r["c"] for r in found} == {i: _clauses_by_token(b) for i, b in enumerate(bodies)}
